@@ -14,10 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators import frequency, sentiment, tokens
+import logging
+
+from wordloom.operators import correlation, embeddings, frequency, graphs, sentiment, sketches, tokens
 from wordloom.plans.tables import line_inputs
 from wordloom.sources import lines
 
+log = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------------------
 # Corpus and lexicons
 
@@ -194,6 +198,134 @@ def compare_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     return frequency.compare_top_terms(toks, weights, grams, 25)
 
 
+# ---------------------------------------------------------------------------
+# Correlations and graphs
+
+
+def filter_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
+    return correlation.filter_frequent_words(_cleaned_tokens(spark, folder), 10)
+
+
+def _frequent(spark: SparkSession, folder: str) -> DataFrame:
+    return correlation.filter_frequent_words(_cleaned_tokens(spark, folder), 10)
+
+
+def line_probe_words(spark: SparkSession, folder: str) -> list[str]:
+    """The four most frequent frequent words, the partners spot-checked by the
+    correlation jobs when no words are given."""
+    return correlation.probe_words(_frequent(spark, folder), 4)
+
+
+def pairwise_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return correlation.pairwise_correlation(_frequent(spark, folder))
+
+
+def filter_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs with 0.85 < correlation < 0.99, the dashboard's bounds."""
+    corr = correlation.pairwise_correlation(_frequent(spark, folder), min_corr=0.85)
+    return correlation.filter_correlations(corr, above=0.85, below=0.99)
+
+
+def correlations_for(spark: SparkSession, folder: str) -> DataFrame:
+    """Every partner of the most frequent frequent word."""
+    word = line_probe_words(spark, folder)[0]
+    return correlation.correlations_for(_frequent(spark, folder), word)
+
+
+def top_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    words = line_probe_words(spark, folder)
+    corr = correlation.pairwise_correlation(_frequent(spark, folder), items=words)
+    return correlation.top_correlations(corr, words, 5)
+
+
+def bigram_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges of the frequent-bigram graph; the vertex table is written beside them."""
+    graph = graphs.bigram_graph(bigram_pair_counts(spark, folder), 5).write("bigram-graph")
+    return graph.edges
+
+
+def correlation_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges of word pairs with correlation above 0.05; vertices written beside them."""
+    corr = correlation.pairwise_correlation(_frequent(spark, folder), min_corr=0.05)
+    return graphs.correlation_graph(corr, 0.05).write("correlation-graph").edges
+
+
+def line_word_correlations(spark: SparkSession, folder: str, words: list[str] | None = None) -> DataFrame:
+    """The dashboard's correlation job.
+
+    Top 5 partners of the probe words over words seen at least 10 times, with
+    documents as the feature; side output: the correlation graph of every
+    non-NULL pair, written as edge and vertex tables.
+    """
+    frequent = _frequent(spark, folder)
+    probes = words or correlation.probe_words(frequent, 4)
+    corr = correlation.pairwise_correlation(frequent)
+    graphs.correlation_graph(corr, None).write("line-correlation-graph")
+    return correlation.top_correlations(corr.where(F.col("item1").isin(probes)), probes, 5)
+
+
+# ---------------------------------------------------------------------------
+# Vocabulary, co-occurrence and embeddings
+
+
+def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return embeddings.build_vocabulary(_cleaned_tokens(spark, folder))
+
+
+def prune_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    pruned = embeddings.prune_vocabulary(build_vocabulary(spark, folder), 5)
+    log.info("vocabulary keeps %d terms", pruned.count())
+    return pruned
+
+
+def index_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return embeddings.index_vocabulary(embeddings.prune_vocabulary(build_vocabulary(spark, folder), 5))
+
+
+def term_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    vocab = embeddings.prune_vocabulary(build_vocabulary(spark, folder), 5)
+    return embeddings.term_cooccurrence(_token_lists(spark, folder), vocab, 5)
+
+
+def fit_glove(spark: SparkSession, folder: str) -> DataFrame:
+    """GloVe vectors (rank 50, x_max 10, at most 10 rounds, tolerance 0.01)."""
+    return embeddings.fit_glove(term_cooccurrence(spark, folder), rank=50, x_max=10.0, n_iter=10, tol=0.01).vectors
+
+
+def line_embedding_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch script's embedding job.
+
+    Vocabulary, pruning at 5, co-occurrence in a 5-token window, GloVe
+    vectors, combined vectors; returns the 5 nearest words of the most
+    frequent term and the analogy of the three most frequent terms, as rows
+    ``query, term, similarity, rank``.
+    """
+    vocab = embeddings.prune_vocabulary(build_vocabulary(spark, folder), 5)
+    tcm = embeddings.term_cooccurrence(_token_lists(spark, folder), vocab, 5)
+    model = embeddings.fit_glove(tcm, rank=50, n_iter=10, tol=0.01)
+    vectors = embeddings.combine_vectors(model.vectors)
+    top = [r["term"] for r in vocab.orderBy(F.desc("term_count"), "term").limit(3).collect()]
+    if len(top) < 3:
+        return spark.createDataFrame([], "query string, term string, similarity double, rank int")
+    near = embeddings.nearest_words(vectors, top[0], 5).withColumn("query", F.lit(f"near {top[0]}"))
+    analogy = embeddings.word_analogy(vectors, top[0], top[1], top[2], 5).withColumn(
+        "query", F.lit(f"{top[0]} - {top[1]} + {top[2]}")
+    )
+    return near.unionByName(analogy).select("query", "term", "similarity", "rank")
+
+
+# ---------------------------------------------------------------------------
+# Sketches
+
+
+def vocabulary_size_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.vocabulary_size_estimate(tokens.tokenize_words(line_inputs(spark, folder).docs))
+
+
+def frequent_words_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.frequent_words_estimate(_raw_tokens(spark, folder), 0.001)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results
 
@@ -360,3 +492,69 @@ COMPARE_TOP_TERMS_SQL = _line_sql(
        SELECT 'bigram', row_number() OVER (ORDER BY tf_idf DESC, ngram, doc_id), ngram
        FROM (SELECT * FROM gtfidf ORDER BY tf_idf DESC, ngram, doc_id LIMIT 25)"""
 )
+
+_FREQUENT_CTE = """,
+fwords AS (SELECT word FROM ctokens GROUP BY word HAVING count(*) >= 10),
+frequent AS (SELECT * FROM ctokens WHERE word IN (SELECT word FROM fwords)),
+presence AS (SELECT DISTINCT doc_id, word FROM frequent),
+wcount AS (SELECT word, count(*) AS n FROM presence GROUP BY word),
+nd AS (SELECT count(DISTINCT doc_id)::DOUBLE AS n FROM presence),
+co AS (
+  SELECT a.word AS item1, b.word AS item2, count(*) AS n_ab
+  FROM presence a JOIN presence b ON a.doc_id = b.doc_id AND a.word <> b.word GROUP BY ALL
+),
+corr AS (
+  SELECT x.word AS item1, y.word AS item2,
+         CASE WHEN x.n * y.n * (nd.n - x.n) * (nd.n - y.n) > 0 THEN
+           (nd.n * coalesce(co.n_ab, 0) - x.n * y.n) / sqrt(x.n * y.n * (nd.n - x.n) * (nd.n - y.n))
+         END AS correlation
+  FROM wcount x JOIN wcount y ON x.word <> y.word CROSS JOIN nd
+  LEFT JOIN co ON co.item1 = x.word AND co.item2 = y.word
+),
+probes AS (SELECT word FROM (SELECT word, count(*) AS n FROM frequent GROUP BY word) ORDER BY n DESC, word LIMIT 4),
+probe1 AS (SELECT word FROM (SELECT word, count(*) AS n FROM frequent GROUP BY word) ORDER BY n DESC, word LIMIT 1),
+vocab AS (
+  SELECT word AS term, sum(n) AS term_count, count(*) AS doc_count FROM dtc GROUP BY word
+),
+pruned AS (SELECT * FROM vocab WHERE term_count >= 5)
+"""
+
+
+def _corr_sql(select: str) -> str:
+    return f"WITH {LINE_CORPUS_CTE}{_FREQUENT_CTE} {select}"
+
+
+FILTER_FREQUENT_WORDS_SQL = _corr_sql("SELECT doc_id, pos, word FROM frequent")
+PAIRWISE_CORRELATION_SQL = _corr_sql("SELECT item1, item2, correlation FROM corr")
+FILTER_CORRELATIONS_SQL = _corr_sql(
+    "SELECT item1, item2, correlation FROM corr WHERE correlation > 0.85 AND correlation < 0.99"
+)
+CORRELATIONS_FOR_SQL = _corr_sql(
+    "SELECT item1, item2, correlation FROM corr WHERE item1 IN (SELECT word FROM probe1)"
+)
+TOP_CORRELATIONS_SQL = _corr_sql(
+    """SELECT * FROM (SELECT item1, item2, correlation,
+              rank() OVER (PARTITION BY item1 ORDER BY correlation DESC) AS rank
+       FROM corr WHERE item1 IN (SELECT word FROM probes) AND correlation IS NOT NULL) WHERE rank <= 5"""
+)
+LINE_WORD_CORRELATIONS_SQL = TOP_CORRELATIONS_SQL
+BIGRAM_GRAPH_SQL = _line_sql(
+    """SELECT word1 AS src, word2 AS dst, count(*) AS weight FROM raw_pairs
+       WHERE word1 NOT IN (SELECT word FROM stop) AND word2 NOT IN (SELECT word FROM stop)
+       GROUP BY ALL HAVING count(*) > 5"""
+)
+CORRELATION_GRAPH_SQL = _corr_sql(
+    "SELECT item1 AS src, item2 AS dst, correlation AS weight FROM corr WHERE correlation > 0.05"
+)
+BUILD_VOCABULARY_SQL = _corr_sql("SELECT term, term_count, doc_count FROM vocab")
+PRUNE_VOCABULARY_SQL = _corr_sql("SELECT term, term_count, doc_count FROM pruned")
+INDEX_VOCABULARY_SQL = _corr_sql(
+    """SELECT term, row_number() OVER (ORDER BY term_count DESC, term) - 1 AS term_id, term_count
+       FROM pruned"""
+)
+TERM_COOCCURRENCE_SQL = _corr_sql(
+    """SELECT least(a.word, b.word) AS term1, greatest(a.word, b.word) AS term2, sum(1.0 / (b.pos - a.pos)) AS weight
+       FROM ctokens a JOIN ctokens b ON a.doc_id = b.doc_id AND b.pos > a.pos AND b.pos - a.pos <= 5
+       WHERE a.word IN (SELECT term FROM pruned) AND b.word IN (SELECT term FROM pruned)
+       GROUP BY ALL"""
+)

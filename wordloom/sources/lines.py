@@ -46,9 +46,9 @@ def kept_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col("text"))).dropDuplicates(["line_key"])
 
 
-def number_rows(df: DataFrame, order_by: list[str] | tuple[str, ...], id_col: str, name: str) -> DataFrame:
-    """Number rows 1..N without gaps in ``order_by`` order, without a
-    single-partition window.
+def number_rows(df: DataFrame, order_by: list | tuple, id_col: str, name: str, start: int = 1) -> DataFrame:
+    """Number rows ``start``.. without gaps in ``order_by`` order (names or
+    sort expressions), without a single-partition window.
 
     A range-partitioned sort tags each row with ``monotonically_increasing_id``
     (partition index in the high bits, position in the low bits). The sorted
@@ -78,7 +78,7 @@ def number_rows(df: DataFrame, order_by: list[str] | tuple[str, ...], id_col: st
     return (
         tagged.withColumn("_part", part)
         .join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(mask)) + 1).cast("long"))
+        .withColumn(id_col, (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(mask)) + start).cast("long"))
         .drop("_mid", "_part", "_offset")
     )
 
