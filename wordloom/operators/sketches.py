@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.session import ship_package
+
 
 def vocabulary_size_estimate(tokens: DataFrame, col: str = "word", rsd: float = 0.01) -> DataFrame:
     """One row: estimated ``distinct_words`` (relative error ``rsd``) and exact ``tokens``."""
@@ -52,6 +54,7 @@ def frequent_words_estimate(tokens: DataFrame, share: float = 0.001, col: str =
     if not 0 < share < 1:
         raise ValueError("share must lie strictly between 0 and 1")
     counters = math.ceil(2 / share)
+    ship_package(tokens.sparkSession)
     words = tokens.select(F.col(col).alias("word")).where(F.col("word").isNotNull())
     total = tokens.select(F.count(F.lit(1))).scalar()
     summaries = words.mapInPandas(_misra_gries(counters), "word string, n_est long")

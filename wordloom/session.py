@@ -70,3 +70,39 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; pass a smaller list")
     return rows
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor.
+
+    Jobs that run Python inside tasks (page parsing, stemming, heavy-hitter
+    summaries) call this first; the package is zipped once per application
+    into the work folder and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = fresh_path(spark, "package") + ".zip"
+    local = target.split(":", 1)[1] if target.startswith("file:") else target
+    if "://" in target and not target.startswith("file:"):
+        local = None
+    if local is None:
+        import tempfile
+
+        local = os.path.join(tempfile.mkdtemp(prefix="wordloom-package-"), "wordloom.zip")
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(local)
+    _shipped.add(app)
