@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 import logging
 
-from wordloom.operators import correlation, embeddings, frequency, graphs, sentiment, sketches, tokens
-from wordloom.plans.tables import line_inputs
+from wordloom.operators import correlation, embeddings, frequency, graphs, sentiment, sketches, tokens, topics
+from wordloom.session import fresh_path, write_table
+from wordloom.plans.tables import cached_table, line_inputs
 from wordloom.sources import lines
 
 log = logging.getLogger(__name__)
@@ -314,6 +315,76 @@ def line_embedding_report(spark: SparkSession, folder: str) -> DataFrame:
     return near.unionByName(analogy).select("query", "term", "similarity", "rank")
 
 
+# ---------------------------------------------------------------------------
+# Stemming and topic models
+
+
+def stem_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.stem_tokens(_cleaned_tokens(spark, folder))
+
+
+def document_term_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Stemmed term counts per document, written once per session as the
+    shared input of the topic jobs."""
+    return cached_table(
+        spark,
+        f"dtm:{folder}",
+        lambda: write_table(
+            topics.document_term_matrix(_cleaned_tokens(spark, folder), stem_terms=True, min_len=3),
+            fresh_path(spark, "document-term-matrix"),
+        ),
+    )
+
+
+def drop_empty_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.drop_empty_documents(line_inputs(spark, folder).docs, document_term_matrix(spark, folder))
+
+
+def _kept_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The matrix rows of the documents kept by the empty-document drop."""
+    dtm = document_term_matrix(spark, folder)
+    kept = topics.drop_empty_documents(line_inputs(spark, folder).docs, dtm).select("doc_id")
+    return dtm.join(kept, "doc_id", "left_semi")
+
+
+def fit_lda(spark: SparkSession, folder: str, k: int = 2, seed: int = 1234) -> DataFrame:
+    """Beta of a k-topic model; the fitted model is saved to the work folder."""
+    model = topics.fit_lda(_kept_matrix(spark, folder), k=k, seed=seed)
+    model.save(fresh_path(spark, f"lda-{k}"))
+    return model.topic_terms()
+
+
+def topic_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Variational log likelihood and log perplexity of the two-topic model."""
+    model = topics.fit_lda(_kept_matrix(spark, folder), k=2, seed=1234)
+    return spark.createDataFrame(
+        [(2, model.log_likelihood(), model.log_perplexity())],
+        "topics int, log_likelihood double, log_perplexity double",
+    )
+
+
+def topic_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of models with 2 to 20 topics (seed 23): ``topics, metric, score``."""
+    return topics.topic_count_sweep(_kept_matrix(spark, folder), range(2, 21), seed=23)
+
+
+def line_topic_count_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic-count selection: the sweep's scores rescaled to 0..1 per metric."""
+    return topics.normalize_topic_metrics(topic_count_sweep(spark, folder))
+
+
+def line_topic_report(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
+    """The dashboard's topic job: matrix, empty-document drop, k-topic model,
+    top 10 terms per topic (returned), and the topic 1 / topic 2 log-ratio
+    contrast with its top 10 terms per side (written beside it)."""
+    model = topics.fit_lda(_kept_matrix(spark, folder), k=k, seed=1234)
+    model.save(fresh_path(spark, f"line-lda-{k}"))
+    beta = write_table(model.topic_terms(), fresh_path(spark, "line-topic-beta"))
+    ratios = topics.topic_log_ratio(topics.topic_pivot(beta, k), 1, 2, 0.001)
+    write_table(topics.top_log_ratio(ratios, 10), fresh_path(spark, "line-topic-log-ratio"))
+    return topics.top_topic_terms(beta, 10)
+
+
 # ---------------------------------------------------------------------------
 # Sketches
 
