@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from wordloom.functions.stemmer import stem
-from wordloom.session import bounded_broadcast, collect_bounded, ship_package
+from wordloom.session import bounded_broadcast, collect_bounded, materialize, ship_package
 
 METRIC_GOALS = {
     "CaoJuan2009": "minimize",
@@ -267,7 +267,7 @@ def normalize_topic_metrics(scores: DataFrame) -> DataFrame:
     )
 
 
-def topic_count_sweep(dtm: DataFrame, ks=range(2, 21), seed: int = 23, key: str = "doc_id", max_iter: int = 20) -> DataFrame:
+def topic_count_sweep(dtm: DataFrame, ks=range(2, 21), seed: int = 23, key: str = "doc_id", max_iter: int = 10) -> DataFrame:
     """Fit one LDA model per topic count and score it: ``topics, metric, score``.
 
     Metrics: the variational log likelihood (``log_likelihood``), CaoJuan2009,
@@ -291,6 +291,8 @@ def topic_count_sweep(dtm: DataFrame, ks=range(2, 21), seed: int = 23, key: str
     gamma = doc_topics[0]
     for g in doc_topics[1:]:
         gamma = gamma.unionByName(g)
+    beta = materialize(beta, "sweep-beta")
+    gamma = materialize(gamma, "sweep-gamma")
     scored = (
         topic_cao_juan(beta).withColumn("metric", F.lit("CaoJuan2009"))
         .unionByName(topic_arun(beta, gamma).withColumn("metric", F.lit("Arun2010")))

@@ -293,18 +293,18 @@ def fit_glove(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.fit_glove(term_cooccurrence(spark, folder), rank=50, x_max=10.0, n_iter=10, tol=0.01).vectors
 
 
-def line_embedding_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch script's embedding job.
-
-    Vocabulary, pruning at 5, co-occurrence in a 5-token window, GloVe
-    vectors, combined vectors; returns the 5 nearest words of the most
-    frequent term and the analogy of the three most frequent terms, as rows
-    ``query, term, similarity, rank``.
-    """
-    vocab = embeddings.prune_vocabulary(build_vocabulary(spark, folder), 5)
-    tcm = embeddings.term_cooccurrence(_token_lists(spark, folder), vocab, 5)
+def embedding_report(token_lists: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Vocabulary pruned at 5, co-occurrence in a 5-token window, GloVe
+    vectors (rank 50, at most 10 rounds), combined vectors; returns the 5
+    nearest words of the most frequent term and the analogy of the three most
+    frequent terms as rows ``query, term, similarity, rank``. The combined
+    vectors are written to the work folder."""
+    spark = token_lists.sparkSession
+    toks = tokens.explode_tokens(token_lists, key)
+    vocab = embeddings.prune_vocabulary(embeddings.build_vocabulary(toks, key), 5)
+    tcm = embeddings.term_cooccurrence(token_lists, vocab, 5)
     model = embeddings.fit_glove(tcm, rank=50, n_iter=10, tol=0.01)
-    vectors = embeddings.combine_vectors(model.vectors)
+    vectors = write_table(embeddings.combine_vectors(model.vectors), fresh_path(spark, "word-vectors"))
     top = [r["term"] for r in vocab.orderBy(F.desc("term_count"), "term").limit(3).collect()]
     if len(top) < 3:
         return spark.createDataFrame([], "query string, term string, similarity double, rank int")
@@ -315,6 +315,42 @@ def line_embedding_report(spark: SparkSession, folder: str) -> DataFrame:
     return near.unionByName(analogy).select("query", "term", "similarity", "rank")
 
 
+def line_embedding_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch script's embedding job over the line corpus."""
+    return embedding_report(_token_lists(spark, folder))
+
+
+def line_sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's sentiment job.
+
+    Returns the top 15 contributions per polarity; writes the frequent
+    negative and positive words (at least 5 occurrences), the top 15 words
+    after 'more', the top 10 words after each negator and the contribution
+    table to the work folder.
+    """
+    inp = line_inputs(spark, folder)
+    toks = _raw_tokens(spark, folder)
+    contributions = write_table(sentiment.word_contributions(toks, inp.polarity), fresh_path(spark, "contributions"))
+    neg = sentiment.frequent_sentiment_words(
+        contributions.where(F.col("sentiment") == "negative").select("word", "n"), "negative", 5
+    )
+    pos = sentiment.frequent_sentiment_words(
+        contributions.where(F.col("sentiment") == "positive").select("word", "n"), "positive", 5
+    )
+    write_table(neg, fresh_path(spark, "frequent-negative"))
+    write_table(pos, fresh_path(spark, "frequent-positive"))
+    pairs = _raw_pairs(spark, folder)
+    write_table(
+        sentiment.top_modifier_sentiment(sentiment.modifier_sentiment(pairs, inp.valence, "more"), 15),
+        fresh_path(spark, "modifier-sentiment"),
+    )
+    write_table(
+        sentiment.top_negation_sentiment(sentiment.negation_sentiment(pairs, inp.valence), 10),
+        fresh_path(spark, "negation-sentiment"),
+    )
+    return sentiment.top_word_contributions(contributions, 15)
+
+
 # ---------------------------------------------------------------------------
 # Stemming and topic models
 
@@ -629,3 +665,5 @@ TERM_COOCCURRENCE_SQL = _corr_sql(
        WHERE a.word IN (SELECT term FROM pruned) AND b.word IN (SELECT term FROM pruned)
        GROUP BY ALL"""
 )
+
+LINE_SENTIMENT_REPORT_SQL = TOP_WORD_CONTRIBUTIONS_SQL

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators import correlation, frequency, graphs, sentiment, tokens
+from wordloom.operators import correlation, frequency, graphs, sentiment, tokens, topics
 from wordloom.plans.tables import cached_table, table
 from wordloom.session import fresh_path, write_table
 from wordloom.sources import lexicons, web
@@ -147,6 +147,29 @@ def web_word_correlation_graph(spark: SparkSession, folder: str, words: list[str
     return graph.edges
 
 
+def _web_token_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return tokens.tokenize_whitespace(tokens.clean_text(_docs(spark, folder), _stop(spark, folder)), KEY)
+
+
+def web_topic_report(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
+    """Topic job over articles: stemmed matrix, empty-article drop, k-topic
+    model (saved), top 10 terms per topic."""
+    toks = tokens.explode_tokens(_web_token_lists(spark, folder), KEY)
+    dtm = write_table(topics.document_term_matrix(toks, True, 3, key=KEY), fresh_path(spark, "web-dtm"))
+    kept = topics.drop_empty_documents(_docs(spark, folder), dtm, KEY).select(KEY)
+    model = topics.fit_lda(dtm.join(kept, KEY, "left_semi"), k=k, seed=1234, key=KEY)
+    model.save(fresh_path(spark, f"web-lda-{k}"))
+    return topics.top_topic_terms(model.topic_terms(), 10)
+
+
+def web_embedding_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Embedding job over articles: vocabulary, co-occurrence, GloVe vectors,
+    nearest words and an analogy."""
+    from wordloom.plans.line_queries import embedding_report
+
+    return embedding_report(_web_token_lists(spark, folder), KEY)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements
 
