@@ -23,6 +23,7 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from wordloom.functions.stemmer import stem
@@ -36,7 +37,7 @@ METRIC_GOALS = {
 }
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _stem_words(words: pd.Series) -> pd.Series:
     return words.map(stem)
 
