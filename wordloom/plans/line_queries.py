@@ -150,7 +150,13 @@ def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _token_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return tokens.tokenize_whitespace(_cleaned(spark, folder))
+    """Cleaned token arrays per document, written once per session: every
+    bag-of-words job reads them instead of re-running the cleaning patterns."""
+    return cached_table(
+        spark,
+        f"token-lists:{folder}",
+        lambda: write_table(tokens.tokenize_whitespace(_cleaned(spark, folder)), fresh_path(spark, "token-lists")),
+    )
 
 
 def _cleaned_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,7 +116,7 @@ def web_sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
 def web_term_report(spark: SparkSession, folder: str) -> DataFrame:
     """The three top-25 lists over articles; word and bigram TF-IDF tables
     keyed by (url, word) and (url, ngram) are written beside them."""
-    lists = tokens.tokenize_whitespace(tokens.clean_text(_docs(spark, folder), _stop(spark, folder)), KEY)
+    lists = _web_token_lists(spark, folder)
     toks = tokens.explode_tokens(lists, KEY)
     weights = _write(frequency.tf_idf(frequency.doc_term_counts(toks, KEY), KEY), "web-tf-idf")
     grams = _write(frequency.ngram_tf_idf(tokens.token_ngrams(lists, 2, KEY), KEY), "web-bigram-tf-idf")
@@ -131,7 +131,7 @@ def web_bigram_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _web_frequent(spark: SparkSession, folder: str) -> DataFrame:
-    lists = tokens.tokenize_whitespace(tokens.clean_text(_docs(spark, folder), _stop(spark, folder)), KEY)
+    lists = _web_token_lists(spark, folder)
     return correlation.filter_frequent_words(tokens.explode_tokens(lists, KEY), 10)
 
 
@@ -148,7 +148,15 @@ def web_word_correlation_graph(spark: SparkSession, folder: str, words: list[str
 
 
 def _web_token_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return tokens.tokenize_whitespace(tokens.clean_text(_docs(spark, folder), _stop(spark, folder)), KEY)
+    """Cleaned token arrays per article, written once per session."""
+    return cached_table(
+        spark,
+        f"web-token-lists:{folder}",
+        lambda: write_table(
+            tokens.tokenize_whitespace(tokens.clean_text(_docs(spark, folder), _stop(spark, folder)), KEY),
+            fresh_path(spark, "web-token-lists"),
+        ),
+    )
 
 
 def web_topic_report(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
