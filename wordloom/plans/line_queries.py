@@ -2,7 +2,7 @@
 
 Every job reads the line corpus built from ``text_lines`` (one document per
 kept line, ``doc_id`` 1..N) and the lexicon tables of the same folder, then
-returns its result DataFrame. Defaults follow the dashboard: stop list
+returns its result DataFrame. Defaults: stop list
 ``short``, modifier ``more``, negators not/no/never/without.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over the tables
@@ -228,7 +228,7 @@ def pairwise_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs with 0.85 < correlation < 0.99, the dashboard's bounds."""
+    """Pairs with 0.85 < correlation < 0.99 (strongly related, not identical)."""
     corr = correlation.pairwise_correlation(_frequent(spark, folder), min_corr=0.85)
     return correlation.filter_correlations(corr, above=0.85, below=0.99)
 
@@ -258,7 +258,7 @@ def correlation_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_word_correlations(spark: SparkSession, folder: str, words: list[str] | None = None) -> DataFrame:
-    """The dashboard's correlation job.
+    """The line-corpus correlation job.
 
     Top 5 partners of the probe words over words seen at least 10 times, with
     documents as the feature; side output: the correlation graph of every
@@ -322,12 +322,12 @@ def embedding_report(token_lists: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def line_embedding_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch script's embedding job over the line corpus."""
+    """The embedding job over the line corpus."""
     return embedding_report(_token_lists(spark, folder))
 
 
 def line_sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's sentiment job.
+    """The line-corpus sentiment job.
 
     Returns the top 15 contributions per polarity; writes the frequent
     negative and positive words (at least 5 occurrences), the top 15 words
@@ -416,7 +416,7 @@ def line_topic_count_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_topic_report(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
-    """The dashboard's topic job: matrix, empty-document drop, k-topic model,
+    """The line-corpus topic job: matrix, empty-document drop, k-topic model,
     top 10 terms per topic (returned), and the topic 1 / topic 2 log-ratio
     contrast with its top 10 terms per side (written beside it)."""
     model = topics.fit_lda(_kept_matrix(spark, folder), k=k, seed=1234)
