@@ -183,11 +183,43 @@ def top_log_ratio(ratios: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _topic_pairs(beta: DataFrame) -> DataFrame:
-    """Rows (topics, i, j, term, bi, bj) for topic pairs i < j, self-joined on term."""
-    left = beta.select("topics", F.col("topic").alias("i"), "term", F.col("beta").alias("bi"))
-    right = beta.select("topics", F.col("topic").alias("j"), "term", F.col("beta").alias("bj"))
-    return left.join(right, ["topics", "term"]).where(F.col("i") < F.col("j"))
+def topic_matrices(beta: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per topic count k, the k x k matrices G = B B^T and
+    D[i, j] = sum_w (B_iw - B_jw) ln(B_iw / B_jw) (terms with a zero beta in
+    either topic add nothing).
+
+    Each term's k betas form one array; its k x k outer products are summed
+    per topic count with MLlib's vector ``Summarizer`` (a partial, map-side
+    combined aggregate), so the cost is one pass over the k x V table with no
+    join, and only the k x k sums reach the driver.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    per_term = beta.groupBy("topics", "term").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("topic", "beta"))), lambda t: t["beta"]).alias("b")
+    )
+    gram = F.flatten(F.transform("b", lambda x: F.transform("b", lambda y: x * y)))
+    div = F.flatten(
+        F.transform(
+            "b",
+            lambda x: F.transform(
+                "b", lambda y: F.when((x > 0) & (y > 0), (x - y) * F.ln(x / y)).otherwise(F.lit(0.0))
+            ),
+        )
+    )
+    sums = per_term.groupBy("topics").agg(
+        Summarizer.sum(array_to_vector(gram)).alias("g"), Summarizer.sum(array_to_vector(div)).alias("d")
+    )
+    out = {}
+    for r in collect_bounded(sums, 10_000, "topic counts"):
+        k = int(r["topics"])
+        out[k] = (r["g"].toArray().reshape(k, k), r["d"].toArray().reshape(k, k))
+    return out
+
+
+def _scores(values: dict[int, float | None], spark) -> DataFrame:
+    return spark.createDataFrame(sorted(values.items()), "topics int, score double")
 
 
 def topic_cao_juan(beta: DataFrame) -> DataFrame:
@@ -195,25 +227,41 @@ def topic_cao_juan(beta: DataFrame) -> DataFrame:
 
     ``beta`` has columns ``topics`` (the model's k), ``topic``, ``term``, ``beta``.
     """
-    norms = beta.groupBy("topics", "topic").agg(F.sqrt(F.sum(F.col("beta") * F.col("beta"))).alias("norm"))
-    dots = _topic_pairs(beta).groupBy("topics", "i", "j").agg(F.sum(F.col("bi") * F.col("bj")).alias("dot"))
-    ni = norms.select("topics", F.col("topic").alias("i"), F.col("norm").alias("ni"))
-    nj = norms.select("topics", F.col("topic").alias("j"), F.col("norm").alias("nj"))
-    cos = dots.join(ni, ["topics", "i"]).join(nj, ["topics", "j"]).select(
-        "topics", F.try_divide(F.col("dot"), F.col("ni") * F.col("nj")).alias("cos")
-    )
-    return cos.groupBy("topics").agg(F.avg("cos").alias("score")).select(F.col("topics").cast("int"), "score")
+    scores = {}
+    for k, (g, _) in topic_matrices(beta).items():
+        norms = np.sqrt(np.diag(g))
+        pairs = [g[i, j] / (norms[i] * norms[j]) for i in range(k) for j in range(i + 1, k) if norms[i] * norms[j] > 0]
+        scores[k] = float(np.mean(pairs)) if pairs else None
+    return _scores(scores, beta.sparkSession)
 
 
 def topic_deveaud(beta: DataFrame) -> DataFrame:
     """Mean symmetric divergence between topics per topic count: ``topics, score``."""
-    pairs = _topic_pairs(beta).where((F.col("bi") > 0) & (F.col("bj") > 0))
-    div = pairs.groupBy("topics", "i", "j").agg(
-        (0.5 * F.sum((F.col("bi") - F.col("bj")) * F.ln(F.col("bi") / F.col("bj")))).alias("d")
-    )
-    return div.groupBy("topics").agg(
-        (F.sum("d") / (F.col("topics") * (F.col("topics") - 1))).alias("score")
-    ).select(F.col("topics").cast("int"), "score")
+    scores = {}
+    for k, (_, d) in topic_matrices(beta).items():
+        total = sum(0.5 * d[i, j] for i in range(k) for j in range(i + 1, k))
+        scores[k] = float(total / (k * (k - 1))) if k > 1 else None
+    return _scores(scores, beta.sparkSession)
+
+
+def _arun(g: np.ndarray, c2: np.ndarray) -> float | None:
+    c1 = np.sqrt(np.clip(np.sort(np.linalg.eigvalsh(g))[::-1], 0, None))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        terms = (c1 - c2) * np.log(c1 / c2)
+    return float(np.sum(terms)) if np.all(np.isfinite(terms)) else None
+
+
+def topic_mass(doc_topics: DataFrame) -> dict[int, np.ndarray]:
+    """Per topic count, c2 = (sum_d L_d gamma_d) / max_d L_d in topic order."""
+    kept = doc_topics.where(F.col("length") > 0)
+    max_len = kept.groupBy("topics").agg(F.max("length").alias("max_len"))
+    mass = kept.groupBy("topics", "topic").agg(F.sum(F.col("length") * F.col("gamma")).alias("m"))
+    mass = mass.join(max_len, "topics").select("topics", "topic", (F.col("m") / F.col("max_len")).alias("c2"))
+    out: dict[int, np.ndarray] = {}
+    for r in collect_bounded(mass, 100_000, "topic mass entries"):
+        k = int(r["topics"])
+        out.setdefault(k, np.zeros(k))[r["topic"] - 1] = r["c2"]
+    return out
 
 
 def topic_arun(beta: DataFrame, doc_topics: DataFrame) -> DataFrame:
@@ -221,34 +269,13 @@ def topic_arun(beta: DataFrame, doc_topics: DataFrame) -> DataFrame:
 
     ``doc_topics`` has ``topics``, a document key, ``topic``, ``gamma`` and
     ``length``. c1: singular values of the k x V matrix (square roots of the
-    eigenvalues of its k x k Gram matrix, computed with ordinary aggregates),
-    descending; c2: length-weighted topic mass divided by the largest length.
+    eigenvalues of its k x k Gram matrix), descending; c2: length-weighted
+    topic mass divided by the largest length, in topic order.
     """
-    left = beta.select("topics", F.col("topic").alias("i"), "term", F.col("beta").alias("bi"))
-    right = beta.select("topics", F.col("topic").alias("j"), "term", F.col("beta").alias("bj"))
-    gram = left.join(right, ["topics", "term"]).groupBy("topics", "i", "j").agg(F.sum(F.col("bi") * F.col("bj")).alias("g"))
-    kept = doc_topics.where(F.col("length") > 0)
-    max_len = kept.groupBy("topics").agg(F.max("length").alias("max_len"))
-    mass = kept.groupBy("topics", "topic").agg(F.sum(F.col("length") * F.col("gamma")).alias("m"))
-    mass = mass.join(max_len, "topics").select("topics", "topic", (F.col("m") / F.col("max_len")).alias("c2"))
-    gram_rows = collect_bounded(gram, 1_000_000, "topic Gram entries")
-    mass_rows = collect_bounded(mass, 100_000, "topic mass entries")
-    scores = []
-    for k in sorted({r["topics"] for r in gram_rows}):
-        g = np.zeros((k, k))
-        for r in gram_rows:
-            if r["topics"] == k:
-                g[r["i"] - 1, r["j"] - 1] = r["g"]
-        c1 = np.sqrt(np.clip(np.sort(np.linalg.eigvalsh(g))[::-1], 0, None))
-        c2 = np.zeros(k)
-        for r in mass_rows:
-            if r["topics"] == k:
-                c2[r["topic"] - 1] = r["c2"]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            terms = (c1 - c2) * np.log(c1 / c2)
-        score = float(np.sum(terms)) if np.all(np.isfinite(terms)) else None
-        scores.append((int(k), score))
-    return beta.sparkSession.createDataFrame(scores, "topics int, score double")
+    mats = topic_matrices(beta)
+    mass = topic_mass(doc_topics)
+    scores = {k: _arun(g, mass.get(k, np.zeros(k))) for k, (g, _) in mats.items()}
+    return _scores(scores, beta.sparkSession)
 
 
 def normalize_topic_metrics(scores: DataFrame) -> DataFrame:
@@ -294,11 +321,13 @@ def topic_count_sweep(dtm: DataFrame, ks=range(2, 21), seed: int = 23, key: str
         gamma = gamma.unionByName(g)
     beta = materialize(beta, "sweep-beta")
     gamma = materialize(gamma, "sweep-gamma")
-    scored = (
-        topic_cao_juan(beta).withColumn("metric", F.lit("CaoJuan2009"))
-        .unionByName(topic_arun(beta, gamma).withColumn("metric", F.lit("Arun2010")))
-        .unionByName(topic_deveaud(beta).withColumn("metric", F.lit("Deveaud2014")))
-        .select("topics", "metric", "score")
-    )
-    ll = spark.createDataFrame(likelihoods, "topics int, metric string, score double")
-    return scored.unionByName(ll)
+    mats = topic_matrices(beta)
+    mass = topic_mass(gamma)
+    rows = list(likelihoods)
+    for k, (g, d) in mats.items():
+        norms = np.sqrt(np.diag(g))
+        pairs = [g[i, j] / (norms[i] * norms[j]) for i in range(k) for j in range(i + 1, k) if norms[i] * norms[j] > 0]
+        rows.append((k, "CaoJuan2009", float(np.mean(pairs)) if pairs else None))
+        rows.append((k, "Arun2010", _arun(g, mass.get(k, np.zeros(k)))))
+        rows.append((k, "Deveaud2014", float(sum(0.5 * d[i, j] for i in range(k) for j in range(i + 1, k)) / (k * (k - 1)))))
+    return spark.createDataFrame(rows, "topics int, metric string, score double")
