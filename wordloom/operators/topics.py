@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from wordloom.functions.stemmer import stem
-from wordloom.session import bounded_broadcast, collect_bounded, materialize, ship_package
+from wordloom.session import bounded_broadcast, collect_bounded, fresh_path, ship_package
 
 METRIC_GOALS = {
     "CaoJuan2009": "minimize",
@@ -301,26 +301,25 @@ def topic_count_sweep(dtm: DataFrame, ks=range(2, 21), seed: int = 23, key: str
     Metrics: the variational log likelihood (``log_likelihood``), CaoJuan2009,
     Arun2010 and Deveaud2014. The count vectors are built once and reused.
     """
+    spark = dtm.sparkSession
     vectors, vocab = term_vectors(dtm, key)
     vectors = vectors.persist()
     n_docs = vectors.count()
     rate = min(1.0, max(0.05, 2000.0 / max(n_docs, 1)))
-    betas, doc_topics, likelihoods = [], [], []
+    # Each model's tables are written as soon as it is fitted, into one
+    # folder per table partitioned by topic count: a job then carries one
+    # model's k x V matrix, never all of them at once.
+    beta_dir, gamma_dir = fresh_path(spark, "sweep-beta"), fresh_path(spark, "sweep-gamma")
+    likelihoods = []
     for k in ks:
         lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=rate, featuresCol="features")
         tm = TopicModel(lda.fit(vectors), vocab, vectors, k, key)
-        betas.append(tm.topic_terms().withColumn("topics", F.lit(k)))
-        doc_topics.append(tm.document_topics().withColumn("topics", F.lit(k)))
+        tm.topic_terms().write.mode("errorifexists").parquet(f"{beta_dir}/topics={k}")
+        tm.document_topics().write.mode("errorifexists").parquet(f"{gamma_dir}/topics={k}")
         likelihoods.append((int(k), "log_likelihood", tm.log_likelihood()))
-    spark = dtm.sparkSession
-    beta = betas[0]
-    for b in betas[1:]:
-        beta = beta.unionByName(b)
-    gamma = doc_topics[0]
-    for g in doc_topics[1:]:
-        gamma = gamma.unionByName(g)
-    beta = materialize(beta, "sweep-beta")
-    gamma = materialize(gamma, "sweep-gamma")
+    vectors.unpersist()
+    beta = spark.read.parquet(beta_dir)
+    gamma = spark.read.parquet(gamma_dir)
     mats = topic_matrices(beta)
     mass = topic_mass(gamma)
     rows = list(likelihoods)

@@ -406,8 +406,19 @@ def topic_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of models with 2 to 20 topics (seed 23): ``topics, metric, score``."""
-    return topics.topic_count_sweep(_kept_matrix(spark, folder), range(2, 21), seed=23)
+    """Scores of models with 2 to 20 topics (seed 23): ``topics, metric, score``.
+
+    The sweep fits 19 models, so its scores are written once per session and
+    shared with the topic-count selection.
+    """
+    return cached_table(
+        spark,
+        f"sweep:{folder}",
+        lambda: write_table(
+            topics.topic_count_sweep(_kept_matrix(spark, folder), range(2, 21), seed=23),
+            fresh_path(spark, "topic-count-sweep"),
+        ),
+    )
 
 
 def line_topic_count_selection(spark: SparkSession, folder: str) -> DataFrame:
