@@ -128,6 +128,22 @@ def test_phi_matches_numpy_including_pairs_that_never_co_occur(docs, stop):
     assert {(r["item1"], r["item2"]) for r in positive.collect()} == {k for k, v in got.items() if v > 0}
 
 
+def test_pair_counts_of_a_document_larger_than_one_run(spark):
+    from itertools import combinations
+
+    # One document with 150 distinct items (more than one run of first items),
+    # a document with a single item, and overlapping small documents.
+    docs = {1: list(range(150)), 2: [7], 3: [0, 63, 64, 65, 149], 4: [64, 128, 149]}
+    ids = spark.createDataFrame([(f, i) for f, items in docs.items() for i in items], "_f long, _id long")
+    want = {}
+    for items in docs.values():
+        for a, b in combinations(sorted(items), 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+            want[(b, a)] = want.get((b, a), 0) + 1
+    got = {(r["id1"], r["id2"]): r["n_ab"] for r in correlation.co_occurrence_counts(ids).collect()}
+    assert got == want
+
+
 def test_word_in_every_document_gives_null(spark):
     toks = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "a")], "doc_id long, pos int, word string")
     got = {(r["item1"], r["item2"]): r["correlation"] for r in correlation.pairwise_correlation(toks).collect()}

@@ -267,8 +267,13 @@ def line_word_correlations(spark: SparkSession, folder: str, words: list[str] |
     frequent = _frequent(spark, folder)
     probes = words or correlation.probe_words(frequent, 4)
     corr = correlation.pairwise_correlation(frequent)
-    graphs.correlation_graph(corr, None).write("line-correlation-graph")
-    return correlation.top_correlations(corr.where(F.col("item1").isin(probes)), probes, 5)
+    graph = graphs.correlation_graph(corr, None).write("line-correlation-graph")
+    # The written edges hold every non-NULL pair, which is all the top lists
+    # rank, so the partners are read from them instead of recomputed.
+    edges = graph.edges.select(
+        F.col("src").alias("item1"), F.col("dst").alias("item2"), F.col("weight").alias("correlation")
+    )
+    return correlation.top_correlations(edges.where(F.col("item1").isin(probes)), probes, 5)
 
 
 # ---------------------------------------------------------------------------
