@@ -89,6 +89,14 @@ def test_tf_idf_matches_hand_values(docs, stop):
     assert all(abs(r["s"] - 1) < 1e-12 for r in totals.collect())
 
 
+def test_totals_from_token_arrays_equal_window_totals(docs, stop):
+    lists = tokens.tokenize_whitespace(tokens.clean_text(docs.select("doc_id", "text"), stop, "text"))
+    from_lists = frequency.doc_term_counts_from_lists(lists)
+    by_window = frequency.doc_totals(frequency.doc_term_counts(tokens.explode_tokens(lists)))
+    assert rows(from_lists, "doc_id", "word", "n", "total") == rows(by_window, "doc_id", "word", "n", "total")
+    assert rows(from_lists, "doc_id", "word", "n", "total")
+
+
 def test_modifier_and_negation_sentiment(docs, valence):
     pairs = tokens.bigram_pairs(docs)
     top = sentiment.top_modifier_sentiment(sentiment.modifier_sentiment(pairs, valence, "more"), 15)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.tokens import bigram_pairs, remove_stop_words
+from wordloom.session import bounded_broadcast
 
 
 def word_counts(tokens: DataFrame, col: str = "word") -> DataFrame:
@@ -46,6 +47,18 @@ def doc_term_counts(tokens: DataFrame, key: str = "doc_id", col: str = "word") -
     return tokens.groupBy(key, col).agg(F.count(F.lit(1)).alias("n"))
 
 
+def doc_term_counts_from_lists(lists: DataFrame, key: str = "doc_id", col: str = "tokens", out: str = "word") -> DataFrame:
+    """Per-document term counts with totals from one array row per document:
+    ``key, out, n, total``.
+
+    The total is the array's length, read before the explode and carried as a
+    grouping key (one value per document), so totals need no window and no
+    second shuffle by document.
+    """
+    rows = lists.select(key, F.size(col).cast("long").alias("total"), F.explode(col).alias(out))
+    return rows.groupBy(key, out, "total").agg(F.count(F.lit(1)).alias("n")).select(key, out, "n", "total")
+
+
 def doc_totals(counts: DataFrame, key: str = "doc_id") -> DataFrame:
     """Attach each document's total count: adds ``total``."""
     return counts.withColumn("total", F.sum("n").over(Window.partitionBy(key)).cast("long"))
@@ -56,14 +69,17 @@ def tf_idf(counts: DataFrame, key: str = "doc_id", col: str = "word") -> DataFra
 
     ``tf = n / total``, ``idf = ln(N / df)`` with N the number of documents
     with at least one term and df the documents containing the term. N is a
-    scalar subquery; document frequencies are one aggregate joined back on the
-    term (AQE splits the partition of a term found in most documents).
+    scalar subquery; document frequencies are one aggregate with a row per
+    term, broadcast behind a row-count check, so the document-term table is
+    never shuffled by term and a term found in most documents stays spread
+    over all tasks. Past the bound the join shuffles and AQE splits the
+    partition of such a term.
     """
     with_totals = counts if "total" in counts.columns else doc_totals(counts, key)
     n_docs = counts.select(F.count_distinct(key)).scalar()
     dfs = counts.groupBy(col).agg(F.count(F.lit(1)).alias("_df"))
     return (
-        with_totals.join(dfs, col)
+        with_totals.join(bounded_broadcast(dfs), col)
         .withColumn("tf", F.col("n") / F.col("total"))
         .withColumn("idf", F.ln(n_docs / F.col("_df")))
         .withColumn("tf_idf", F.col("tf") * F.col("idf"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 import logging
 
+from wordloom.functions.text import ngram_array
 from wordloom.operators import correlation, embeddings, frequency, graphs, sentiment, sketches, tokens, topics
 from wordloom.session import fresh_path, write_table
 from wordloom.plans.tables import cached_table, line_inputs
@@ -184,24 +185,36 @@ def doc_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return frequency.doc_term_counts(_cleaned_tokens(spark, folder))
 
 
+def _counts_with_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts per document with the document's token total, from the token arrays."""
+    return frequency.doc_term_counts_from_lists(_token_lists(spark, folder))
+
+
+def _bigram_counts_with_totals(spark: SparkSession, folder: str) -> DataFrame:
+    lists = _token_lists(spark, folder).select("doc_id", ngram_array(F.col("tokens"), 2).alias("ngrams"))
+    return frequency.doc_term_counts_from_lists(lists, col="ngrams", out="ngram")
+
+
 def doc_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return frequency.doc_totals(doc_term_counts(spark, folder))
+    return _counts_with_totals(spark, folder)
 
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
-    return frequency.tf_idf(doc_term_counts(spark, folder)).select(
+    return frequency.tf_idf(_counts_with_totals(spark, folder)).select(
         "doc_id", "word", "n", "tf", "idf", "tf_idf"
     )
 
 
 def ngram_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
-    return frequency.ngram_tf_idf(tokens.token_ngrams(_token_lists(spark, folder), 2))
+    return frequency.tf_idf(_bigram_counts_with_totals(spark, folder), col="ngram").select(
+        "doc_id", "ngram", "n", "tf", "idf", "tf_idf"
+    )
 
 
 def compare_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     toks = _cleaned_tokens(spark, folder)
-    weights = frequency.tf_idf(frequency.doc_term_counts(toks))
-    grams = frequency.ngram_tf_idf(tokens.token_ngrams(_token_lists(spark, folder), 2))
+    weights = frequency.tf_idf(_counts_with_totals(spark, folder))
+    grams = frequency.tf_idf(_bigram_counts_with_totals(spark, folder), col="ngram")
     return frequency.compare_top_terms(toks, weights, grams, 25)
 
 
