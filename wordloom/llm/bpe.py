@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import heapq
 import re
+import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,12 @@ from wordloom.llm import text as texts
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000  # words a Python worker remembers
+CACHED_WORDS = 600_000  # words a Python worker remembers
 CACHED_LENGTH = 64  # longer ones are encoded each time
 
+_PLACE = 40  # bits of a byte's place in a heap entry
+_LAST_PLACE = (1 << _PLACE) - 1
+
 # A space before a visible character always starts a pre-token, so texts can be cut there.
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 _CUT = re.compile(r" (?=\S)")
@@ -42,7 +46,7 @@ class PerfectHash:
 
     def __init__(self, keys: list[bytes]) -> None:
         self.size = len(keys)
-        self.buckets = self.size // 4 + 1
+        self.buckets = self.size // 3 + 1
         members: list[list[tuple[int, int]]] = [[] for _ in range(self.buckets)]
         for i, key in enumerate(keys):
             h = xxhash.xxh3_64_intdigest(key)
@@ -95,27 +99,29 @@ class Vocabulary:
     def merge(self, piece: bytes) -> list[int]:
         """Ids after merging the adjacent pair of lowest rank, leftmost first, until none is left."""
         rank, end = self.ranks.get, len(piece)
-        after, before = list(range(1, end + 1)), list(range(-1, end))
-        pair = [rank(piece[i : i + 2], -1) for i in range(end - 1)] + [-1]
-        heap = [(r, i) for i, r in enumerate(pair) if r >= 0]
+        after, before = [*range(1, end + 1)], [*range(-1, end - 1)]
+        pair = [*(rank(piece[i : i + 2], -1) for i in range(end - 1)), -1]
+        # The rank above the place: the leftmost pair of the lowest rank comes first.
+        heap = [r << _PLACE | i for i, r in enumerate(pair) if r >= 0]
         heapq.heapify(heap)
         while heap:
-            r, i = heapq.heappop(heap)
-            if pair[i] != r:
-                continue
+            least = heapq.heappop(heap)
+            i = least & _LAST_PLACE
+            if pair[i] != least >> _PLACE:
+                continue  # a neighbour has merged meanwhile
             gone = after[i]
             after[i] = stop = after[gone]
-            pair[gone] = -1
-            pair[i] = -1
+            pair[gone] = pair[i] = -1
             if stop < end:
                 before[stop] = i
                 if (r := rank(piece[i : after[stop]], -1)) >= 0:
                     pair[i] = r
-                    heapq.heappush(heap, (r, i))
-            if i and (j := before[i]) >= 0:
+                    heapq.heappush(heap, r << _PLACE | i)
+            if i:
+                j = before[i]
                 pair[j] = r = rank(piece[j:stop], -1)
                 if r >= 0:
-                    heapq.heappush(heap, (r, j))
+                    heapq.heappush(heap, r << _PLACE | j)
         out, i = [], 0
         while i < end:
             out.append(self.ranks[piece[i : after[i]]])
@@ -127,40 +133,40 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.split = regex.compile(vocabulary.pattern).findall
-        self.words = _Words(self)
+        self.pieces = _Remembered(self._piece)
+        self.words = _Remembered(lambda word: self.fresh(f" {word}"))
+
+    def _piece(self, piece: str) -> bytes:
+        raw = piece.encode("utf-8")
+        found = self.vocabulary.whole(raw)
+        ids = self.vocabulary.merge(raw) if found is None else (found,)
+        return struct.pack(f"={len(ids)}i", *ids)
 
     def fresh(self, text: str) -> bytes:
         """Ids of a text as 32-bit integers."""
-        ids: list[int] = []
-        for piece in self.split(text):
-            raw = piece.encode("utf-8")
-            found = self.vocabulary.whole(raw)
-            if found is None:
-                ids += self.vocabulary.merge(raw)
-            else:
-                ids.append(found)
-        return np.array(ids, np.int32).tobytes()
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+        for held in (self.words, self.pieces):
+            if len(held) > CACHED_WORDS:
+                held.clear()
         first, *rest = _CUT.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
         return self.fresh(first) + b"".join(map(self.words.__getitem__, rest))
 
 
-class _Words(dict):
-    """Ids of words that follow a space."""
+class _Remembered(dict):
+    """Ids by text, found when first asked for; those of long texts aren't kept."""
 
-    def __init__(self, encoder: _Encoder) -> None:
+    def __init__(self, find: Callable[[str], bytes]) -> None:
         super().__init__()
-        self.encoder = encoder
+        self.find = find
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encoder.fresh(f" {word}")
-        if len(word) <= CACHED_LENGTH:
-            self[word] = ids
+    def __missing__(self, text: str) -> bytes:
+        ids = self.find(text)
+        if len(text) <= CACHED_LENGTH:
+            self[text] = ids
         return ids
 
 
