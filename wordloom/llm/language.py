@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 MAX_PIECE = 7  # bytes; a piece and its length fit one 64-bit key
 RUN = 48  # bytes; longer words are scored in runs of this length
 CACHED_WORDS = 400_000  # words a Python worker remembers
+SLICES = 50  # parts of a language from which training texts are taken evenly
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -124,11 +125,15 @@ def _expected(keys: np.ndarray, probs: np.ndarray, words: list[bytes], counts: n
 
 
 def _sample(docs: DataFrame, per_language: int) -> DataFrame:
-    """At most ``per_language`` rows of each language, chosen by a hash of the identifier."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = docs.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))
-    ids = ids.where(F.col("_rank") <= per_language).select("doc_id", "lang").distinct()
-    return docs.join(F.broadcast(ids), ["doc_id", "lang"], "left_semi")
+    """At most ``per_language`` rows of each language, chosen by a hash of the identifier.
+
+    Ranks are taken in slices of a language, so that a common one is not one task's work.
+    """
+    digest = F.xxhash64("doc_id")
+    ids = docs.select("doc_id", "lang").distinct().withColumn("slice", F.pmod(digest, F.lit(SLICES)))
+    order = Window.partitionBy("lang", "slice").orderBy(digest, "doc_id")
+    ids = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= -(-per_language // SLICES))
+    return docs.join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi")
 
 
 def train(
