@@ -26,7 +26,7 @@ from wordloom.llm import text as texts
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000  # words a Python worker remembers
+CACHED_WORDS = 300_000  # words a Python worker remembers
 CACHED_LENGTH = 64  # longer ones are encoded each time
 
 _PLACE = 40  # bits of a byte's place in a heap entry
@@ -183,7 +183,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     schema = docs.select(*rest).withColumn(ids, F.array(F.lit(0))).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = texts.kept("bpe", shared.value.uid, lambda: _Encoder(shared.value))
+        encoder = texts.kept(f"bpe-{shared.value.uid}", lambda: _Encoder(shared.value))
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)

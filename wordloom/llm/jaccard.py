@@ -31,7 +31,7 @@ BANDS, ROWS = 21, 3  # a pair at the threshold shares no band with probability 3
 STEP = 9  # signature values compared at once
 TOLERANCE = 1e-6  # posterior probability below which a pair is dropped
 BLOCK = 512  # texts of a bucket that one side of a task holds
-CACHED_WORDS = 500_000  # words a Python worker remembers
+CACHED_WORDS = 300_000  # words a Python worker remembers
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * ROWS, np.uint64) | np.uint64(1)
 
@@ -47,7 +47,7 @@ def gram_hashes(text: str | None) -> np.ndarray:
     words = texts.ascii_words(text and text.lower())
     if not words:
         return np.zeros(0, np.uint64)
-    hashes = texts.kept("word-hashes", "", _WordHashes)
+    hashes = texts.kept("word-hashes", _WordHashes)
     if len(hashes) > CACHED_WORDS:
         hashes.clear()
     values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))

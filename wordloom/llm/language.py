@@ -25,7 +25,7 @@ from wordloom.llm import text as texts
 UNDETERMINED = "und"
 MAX_PIECE = 7  # bytes; a piece and its length fit one 64-bit key
 RUN = 48  # bytes; longer words are scored in runs of this length
-CACHED_WORDS = 400_000  # words a Python worker remembers
+CACHED_WORDS = 300_000  # words a Python worker remembers
 SLICES = 50  # parts of a language from which training texts are taken evenly
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -246,7 +246,7 @@ def predict(docs: DataFrame, model: PieceModel | None, language: str = "lang_pre
     def guess(column):
         import pandas as pd
 
-        scorer = texts.kept("language", shared.value.uid, lambda: _Scorer(shared.value))
+        scorer = texts.kept(f"language-{shared.value.uid}", lambda: _Scorer(shared.value))
         values = [x if isinstance(x, str) else None for x in column]
         langs, sure = [], []
         for start in range(0, len(values), 512):

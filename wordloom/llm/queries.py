@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom import session
 from wordloom.llm import (
     bpe,
     decontamination,
@@ -74,9 +75,14 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_trust(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with a column ``trusted``: labelled as good and not toxic."""
+    """``docs`` with a column ``trusted``: labelled as good and not toxic.
+
+    The labelled identifiers go to every task while their number allows it, so
+    that the texts stay where they are.
+    """
     good = table(spark, folder, "labels").where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL")
-    return docs.join(good.select("doc_id", F.lit(True).alias("trusted")).distinct(), "doc_id", "left")
+    good = session.bounded_broadcast(good.select("doc_id", F.lit(True).alias("trusted")).distinct())
+    return docs.join(good, "doc_id", "left")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,18 +50,19 @@ def arrow_schema(columns: str):
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-_kept: dict[str, tuple[str, Any]] = {}
+_kept: dict[str, Any] = {}
 
 
-def kept(kind: str, uid: str, build: Callable[[], Any]) -> Any:
+def kept(name: str, build: Callable[[], Any]) -> Any:
     """An object that later tasks of the same Python worker use again.
 
-    One object per ``kind`` is held; another ``uid`` replaces it.
+    A worker holds one at a time, so that the caches of different operators
+    don't add up; asking for another name drops the last one.
     """
-    if kind not in _kept or _kept[kind][0] != uid:
-        _kept.pop(kind, None)
-        _kept[kind] = (uid, build())
-    return _kept[kind][1]
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = build()
+    return _kept[name]
 
 
 def hash_remainder(column: str, divisor: int):
