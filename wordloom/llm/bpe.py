@@ -21,7 +21,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom import session
 from wordloom.llm import text as texts
 
 # The split pattern published with the rank files.
@@ -177,7 +176,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     ``ids`` is replaced.
     """
     spark = docs.sparkSession
-    session.ship_package(spark)
+    texts.prepare(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
     rest = [c for c in docs.columns if c not in (text, ids)]
     schema = docs.select(*rest).withColumn(ids, F.array(F.lit(0))).schema
@@ -202,7 +201,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", o
     An id outside the vocabulary raises an error.
     """
     spark = encoded.sparkSession
-    session.ship_package(spark)
+    texts.prepare(spark)
     order = np.argsort(vocabulary.ids)
     tokens = [vocabulary.tokens[i] for i in order]
     shared = spark.sparkContext.broadcast((np.array(vocabulary.ids)[order], tokens))

@@ -67,7 +67,7 @@ def contaminated(
     benchmark above ``session.BROADCAST_MAX_ROWS`` rows is refused.
     """
     spark = docs.sparkSession
-    session.ship_package(spark)
+    texts.prepare(spark)
     listed = benchmark.select("item_id", "text").dropna().distinct()
     items = session.collect_bounded(listed, session.BROADCAST_MAX_ROWS, "The benchmark")
     items.sort()

@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_column: st
     ids are rows like others. Other columns are not read.
     """
     spark = docs.sparkSession
-    session.ship_package(spark)
+    texts.prepare(spark)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), "text", F.unhex(F.md5("text")).alias("key"))
     signed = session.materialize(rows.mapInArrow(_signed, "id long, key binary, signs binary"), "signatures")
     classes = signed.where("signs IS NOT NULL").groupBy("key").agg(

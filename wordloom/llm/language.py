@@ -146,7 +146,7 @@ def train(
     are read. Without any such row the result is None.
     """
     spark = docs.sparkSession
-    session.ship_package(spark)
+    texts.prepare(spark)
     docs = docs.select("doc_id", "text", "lang").dropna()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +239,7 @@ def predict(docs: DataFrame, model: PieceModel | None, language: str = "lang_pre
     """
     if model is None:
         return docs.withColumns({language: F.lit(UNDETERMINED), score: F.lit(0.0)})
-    session.ship_package(docs.sparkSession)
+    texts.prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")

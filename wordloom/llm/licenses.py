@@ -178,7 +178,7 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataF
     read.
     """
     notices = NOTICES if notices is None else notices
-    session.ship_package(docs.sparkSession)
+    texts.prepare(docs.sparkSession)
     rules = _rules(notices)
     rows = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
     types = texts.arrow_schema(_SCANNED)

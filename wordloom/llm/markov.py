@@ -267,7 +267,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     null or repeated identifiers have their own results; other columns are not
     read. With nothing to learn from, every symbol is equally likely.
     """
-    session.ship_package(docs.sparkSession)
+    texts.prepare(docs.sparkSession)
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = session.materialize(count_tokens(rows.where("NOT held_out")), "token-counts")
     lexicon = read_lexicon(counts)

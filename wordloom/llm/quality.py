@@ -106,7 +106,7 @@ def train(trusted: DataFrame) -> DataFrame:
     an n-gram, not its occurrences. Without any text all characters are
     equally likely.
     """
-    session.ship_package(trusted.sparkSession)
+    texts.prepare(trusted.sparkSession)
     three = session.materialize(count_trigrams(trusted), "trigram-counts")
     before = lambda counts, size: counts.groupBy((F.col("gram") % SYMBOLS**size).alias("gram")).agg(F.count("*").alias("n"))
     two = before(three, 2)
@@ -118,7 +118,7 @@ def train(trusted: DataFrame) -> DataFrame:
 
 def perplexity(docs: DataFrame, model: DataFrame) -> DataFrame:
     """Perplexity per character of every row of ``docs``: all columns but text, and perplexity."""
-    session.ship_package(docs.sparkSession)
+    texts.prepare(docs.sparkSession)
     rest = [c for c in docs.columns if c != "text"]
     schema = docs.select(*rest).withColumn("grams", F.array(F.lit(0).cast("long"))).schema
 

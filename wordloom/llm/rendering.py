@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom import session
+from wordloom.llm import text as texts
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z!?][^>]*+>""", re.S
@@ -208,7 +208,7 @@ def extract_text(pages: DataFrame, source: str = "html", text: str = "text") ->
     Null sources give an empty text. Other columns stay; one named like
     ``text`` is replaced.
     """
-    session.ship_package(pages.sparkSession)
+    texts.prepare(pages.sparkSession)
 
     @F.pandas_udf("string")
     def shown(column: pd.Series) -> pd.Series:

@@ -6,7 +6,7 @@ import base64
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,6 +65,21 @@ def kept(name: str, build: Callable[[], Any]) -> Any:
     return _kept[name]
 
 
+BATCH_ROWS = 1000  # texts that Spark hands to Python at once
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready for tasks that read whole texts in Python.
+
+    Spark's batches of 10,000 rows suit narrow tables; with texts they would
+    take hundreds of megabytes on both sides.
+    """
+    session.ship_package(spark)
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, BATCH_ROWS)
+
+
 def hash_remainder(column: str, divisor: int):
     """crc32 of a column's text modulo ``divisor``; a null counts as the empty text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % divisor

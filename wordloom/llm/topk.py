@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom import session
+from wordloom.llm import text as texts
 
 SHARD = 16_384  # vectors per tree
 LEAF = 64  # vectors per leaf
@@ -113,7 +114,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFra
     vec_id count as one row of that id: the first by its components.
     """
     spark = vectors.sparkSession
-    session.ship_package(spark)
+    texts.prepare(spark)
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int"))
     usable = F.expr("forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))")
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
