@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordloom.operators import correlation, embeddings, frequency, sentiment, tokens, topics
+from wordloom.sources import lines
 
 DOCS = [
     (1, "The good cat is not bad."),
@@ -186,3 +187,16 @@ def test_vocabulary_counts_and_index(docs, stop):
     assert [r["term_id"] for r in index] == list(range(len(v)))
     assert [r["term"] for r in index[:2]] == ["bad", "good"]
     assert math.isclose(len(index), len(v))
+
+
+def test_very_long_tokens_are_one_word(spark):
+    token = "0a1b" * 25_000  # a made-up encoded blob
+    docs = spark.createDataFrame([(1, f"start {token} end")], "doc_id long, text string")
+    assert [r.word for r in tokens.tokenize_words(docs).collect()] == ["start", token, "end"]
+
+
+def test_manifest_counts_lines_of_files_with_unusual_names(spark, tmp_path):
+    for name in ("with space.txt", "100%.txt", "é+.txt"):
+        (tmp_path / name).write_text("one\n\ntwo\n", encoding="utf-8")
+    got = {r.file_path: r.lines for r in lines.corpus_manifest(spark, str(tmp_path)).collect()}
+    assert got == {"/with space.txt": 3, "/100%.txt": 3, "/é+.txt": 3}

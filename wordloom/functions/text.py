@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # A word: letters and marks with inner apostrophes or dots (don't, don’t, e.g),
 # numbers with inner dots or commas (3.14, 1,000), or runs of underscores;
 # adjacent pieces join into one word (a_b, x2). Hyphens and dashes split words.
-WORD_PATTERN = r"(?:[\p{L}\p{M}]+(?:['’.][\p{L}\p{M}]+)*|\p{N}+(?:[.,]\p{N}+)*|_+)+"
+# Repeats never give back what they took, so long tokens need no deep recursion.
+WORD_PATTERN = r"(?:[\p{L}\p{M}]++(?:['’.][\p{L}\p{M}]++)*+|\p{N}++(?:[.,]\p{N}++)*+|_++)++"
 
 # Characters a cleaned text deletes: every Unicode punctuation (P) and symbol (S).
 PUNCT_PATTERN = r"[\p{P}\p{S}]"

@@ -123,8 +123,3 @@ def compare_top_terms(
     return (
         first_tokens.unionByName(words).unionByName(bigrams).select("kind", F.col("rank").cast("int"), "term")
     )
-
-
-def stopped_word_counts(tokens: DataFrame, stop: DataFrame) -> DataFrame:
-    """Word counts after stop-word removal."""
-    return word_counts(remove_stop_words(tokens, stop))

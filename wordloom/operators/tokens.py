@@ -25,11 +25,6 @@ def tokenize_words(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
-def word_lists(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The words of each document as one array: ``key, words``."""
-    return docs.select(key, word_array(F.col(text)).alias("words"))
-
-
 def tokenize_ngrams(docs: DataFrame, n: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Overlapping word n-grams inside each document: ``key, pos, ngram``.
 

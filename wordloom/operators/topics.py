@@ -134,18 +134,23 @@ def term_vectors(dtm: DataFrame, key: str = "doc_id") -> tuple[DataFrame, CountV
     return vocab.transform(bags).select(key, "features", "length"), vocab
 
 
-def fit_lda(dtm: DataFrame, k: int = 2, seed: int = 1234, max_iter: int = 20, key: str = "doc_id") -> TopicModel:
-    """Fit a k-topic LDA model to a document-term matrix.
+def _lda(k: int, seed: int, max_iter: int) -> LDA:
+    """Variational Bayes in which every iteration reads every document.
 
-    Online variational Bayes; each iteration samples a share of documents,
-    raised on small corpora so every document is seen several times.
+    With whole passes the first steps can be long, so the learning offset,
+    which damps steps made from small samples, is 1.
     """
+    return LDA(
+        k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, learningOffset=1.0,
+        featuresCol="features",
+    )
+
+
+def fit_lda(dtm: DataFrame, k: int = 2, seed: int = 1234, max_iter: int = 10, key: str = "doc_id") -> TopicModel:
+    """Fit a k-topic LDA model to all documents of a document-term matrix."""
     vectors, vocab = term_vectors(dtm, key)
     vectors = vectors.persist()
-    n_docs = vectors.count()
-    rate = min(1.0, max(0.05, 2000.0 / max(n_docs, 1)))
-    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=rate, featuresCol="features")
-    model = lda.fit(vectors)
+    model = _lda(k, seed, max_iter).fit(vectors)
     return TopicModel(model, vocab, vectors, k, key)
 
 
@@ -304,16 +309,13 @@ def topic_count_sweep(dtm: DataFrame, ks=range(2, 21), seed: int = 23, key: str
     spark = dtm.sparkSession
     vectors, vocab = term_vectors(dtm, key)
     vectors = vectors.persist()
-    n_docs = vectors.count()
-    rate = min(1.0, max(0.05, 2000.0 / max(n_docs, 1)))
     # Each model's tables are written as soon as it is fitted, into one
     # folder per table partitioned by topic count: a job then carries one
     # model's k x V matrix, never all of them at once.
     beta_dir, gamma_dir = fresh_path(spark, "sweep-beta"), fresh_path(spark, "sweep-gamma")
     likelihoods = []
     for k in ks:
-        lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=rate, featuresCol="features")
-        tm = TopicModel(lda.fit(vectors), vocab, vectors, k, key)
+        tm = TopicModel(_lda(k, seed, max_iter).fit(vectors), vocab, vectors, k, key)
         tm.topic_terms().write.mode("errorifexists").parquet(f"{beta_dir}/topics={k}")
         tm.document_topics().write.mode("errorifexists").parquet(f"{gamma_dir}/topics={k}")
         likelihoods.append((int(k), "log_likelihood", tm.log_likelihood()))

@@ -174,19 +174,19 @@ def corpus_manifest(spark: SparkSession, path: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(root)
-        .select(F.col("path"), F.col("length").alias("size"))
+        .select("path", F.col("_metadata.file_path").alias("url"), F.col("length").alias("size"))
     )
     lines = (
         spark.read.schema("value string")
         .option("lineSep", "\n")
         .option("recursiveFileLookup", True)
         .text(root)
-        .groupBy(F.col("_metadata.file_path").alias("path"))
+        .groupBy(F.col("_metadata.file_path").alias("url"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )
     rel = F.regexp_replace(F.col("path"), r"^.*?" + _quote(root.split(":", 1)[-1].lstrip("/")), "")
     return (
-        files.join(lines, "path", "left")
+        files.join(lines, "url", "left")
         .select(
             rel.alias("file_path"),
             F.col("size").cast("long").alias("size"),
