@@ -163,7 +163,7 @@ def classify(docs: DataFrame, trusted: Column, quantile: float = QUANTILE, id_co
     overall = known.agg(limit).first().threshold
     by_language = known.where("lang IS NOT NULL").groupBy("lang").agg(limit)
     threshold = F.coalesce("threshold", F.lit(overall), F.lit(float("inf")))
-    return scored.join(by_language, "lang", "left").select(
+    return scored.join(session.bounded_broadcast(by_language), "lang", "left").select(
         F.col("id").alias(id_column), "lang", "perplexity", threshold.alias("threshold"),
         (F.col("filled") & (F.col("perplexity") <= threshold)).alias("keep"),
     )
