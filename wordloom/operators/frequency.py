@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.tokens import bigram_pairs, remove_stop_words
-from wordloom.session import bounded_broadcast
+from wordloom.session import materialize, written_broadcast
 
 
 def word_counts(tokens: DataFrame, col: str = "word") -> DataFrame:
@@ -73,13 +73,14 @@ def tf_idf(counts: DataFrame, key: str = "doc_id", col: str = "word") -> DataFra
     term, broadcast behind a row-count check, so the document-term table is
     never shuffled by term and a term found in most documents stays spread
     over all tasks. Past the bound the join shuffles and AQE splits the
-    partition of such a term.
+    partition of such a term. The counts are written once for these three uses.
     """
+    counts = materialize(counts, "term-counts")
     with_totals = counts if "total" in counts.columns else doc_totals(counts, key)
     n_docs = counts.select(F.count_distinct(key)).scalar()
     dfs = counts.groupBy(col).agg(F.count(F.lit(1)).alias("_df"))
     return (
-        with_totals.join(bounded_broadcast(dfs), col)
+        with_totals.join(written_broadcast(dfs, "document-frequencies"), col)
         .withColumn("tf", F.col("n") / F.col("total"))
         .withColumn("idf", F.ln(n_docs / F.col("_df")))
         .withColumn("tf_idf", F.col("tf") * F.col("idf"))
@@ -93,6 +94,25 @@ def ngram_tf_idf(ngrams: DataFrame, key: str = "doc_id") -> DataFrame:
     return tf_idf(counts, key, "ngram").select(key, "ngram", "n", "tf", "idf", "tf_idf")
 
 
+def key_terms(tokens: DataFrame, key: str, k: int = 10) -> DataFrame:
+    """The ``k`` words most characteristic of each group: ``key, rank, word, n, tf_idf``.
+
+    All tokens of one ``key`` count as one text. Words found in every group
+    weigh nothing and drop out. Weights that agree to a relative 1e-9 are
+    ordered by word. The per-group counts are written once; totals are one row
+    per group.
+    """
+    counts = materialize(doc_term_counts(tokens, key), "group-words")
+    totals = counts.groupBy(key).agg(F.sum("n").alias("total"))
+    weights = tf_idf(counts.join(written_broadcast(totals, "group-totals"), key), key).where(F.col("tf_idf") > 0)
+    order = Window.partitionBy(key).orderBy(F.desc(F.round(F.ln("tf_idf"), 9)), "word")
+    return (
+        weights.withColumn("rank", F.row_number().over(order).cast("int"))
+        .where(F.col("rank") <= k)
+        .select(key, "rank", "word", "n", "tf_idf")
+    )
+
+
 def compare_top_terms(
     tokens: DataFrame,
     weights: DataFrame,

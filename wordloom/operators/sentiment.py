@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.operators.frequency import word_counts
+from wordloom.operators.frequency import doc_term_counts, word_counts
+from wordloom.operators.tokens import remove_stop_words, tokenize_words
 from wordloom.session import bounded_broadcast
 
 NEGATORS = ("not", "no", "never", "without")
@@ -107,3 +108,34 @@ def top_negation_sentiment(scored: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("word1", "word2", "value", "n", "contribution", "is_positive", "rank")
     )
+
+
+def sentiment_by_group(
+    docs: DataFrame, stop: DataFrame, polarity: DataFrame, group: str, docs_column: str = "documents"
+) -> DataFrame:
+    """Tone of each group of documents: ``group, docs_column, words, positive, negative, balance``.
+
+    ``docs`` has the group column and text. ``words`` counts occurrences that
+    aren't stop words; a word listed under both polarities counts in both.
+    ``balance`` is (positive - negative) / (positive + negative), NULL without
+    either. Documents with a NULL group form one group, and those without
+    words count as documents. Words are counted per group before they meet the
+    lexicon, so a large group is spread over all tasks.
+    """
+    counts = doc_term_counts(remove_stop_words(tokenize_words(docs, group), stop), group)
+    listed = lambda name: F.max(F.when(F.col("sentiment") == name, 1).otherwise(0)).alias(name)
+    lexicon = polarity.groupBy("word").agg(listed("positive"), listed("negative"))
+    scored = counts.join(bounded_broadcast(lexicon), "word", "left").select(
+        group, "n", *((F.col("n") * F.coalesce(c, F.lit(0))).alias(c) for c in ("positive", "negative")),
+        F.lit(0).alias("_docs"),
+    )
+    none = F.lit(0).cast("long")
+    articles = docs.groupBy(group).agg(F.count(F.lit(1)).alias("_docs")).select(
+        group, none.alias("n"), none.alias("positive"), none.alias("negative"), "_docs"
+    )
+    total = articles.unionByName(scored).groupBy(group).agg(
+        F.sum("_docs").alias(docs_column), F.sum("n").alias("words"),
+        F.sum("positive").alias("positive"), F.sum("negative").alias("negative"),
+    )
+    both = F.col("positive") + F.col("negative")
+    return total.withColumn("balance", F.try_divide(F.col("positive") - F.col("negative"), both))

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from wordloom.functions.stemmer import stem
-from wordloom.session import bounded_broadcast, collect_bounded, fresh_path, ship_package
+from wordloom.session import bounded_broadcast, collect_bounded, fresh_path, ship_package, written_broadcast
 
 METRIC_GOALS = {
     "CaoJuan2009": "minimize",
@@ -52,7 +52,7 @@ def stem_tokens(tokens: DataFrame, key: str = "doc_id", col: str = "word") -> Da
     words = tokens.select(col).distinct()
     stems = words.select(col, _stem_words(F.col(col)).alias("stem"))
     pairs = tokens.select(key, col).distinct()
-    return pairs.join(bounded_broadcast(stems), col).select(key, col, "stem")
+    return pairs.join(written_broadcast(stems, "stems"), col).select(key, col, "stem")
 
 
 def document_term_matrix(tokens: DataFrame, stem_terms: bool = True, min_len: int = 3, key: str = "doc_id") -> DataFrame:
@@ -63,7 +63,7 @@ def document_term_matrix(tokens: DataFrame, stem_terms: bool = True, min_len: in
         ship_package(tokens.sparkSession)
         words = counts.select("word").distinct()
         stems = words.select("word", _stem_words(F.col("word")).alias("term"))
-        counts = counts.join(bounded_broadcast(stems), "word")
+        counts = counts.join(written_broadcast(stems, "stems"), "word")
     else:
         counts = counts.withColumn("term", F.col("word"))
     kept = counts.where(F.char_length("term") >= min_len)

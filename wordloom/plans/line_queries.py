@@ -218,6 +218,13 @@ def compare_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     return frequency.compare_top_terms(toks, weights, grams, 25)
 
 
+def file_key_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that best tell each uploaded file from the others."""
+    inp = line_inputs(spark, folder)
+    toks = tokens.cleaned_tokens(inp.corpus.select("file_path", "text"), inp.stop(), "file_path")
+    return frequency.key_terms(toks, "file_path", 10)
+
+
 # ---------------------------------------------------------------------------
 # Correlations and graphs
 
@@ -227,7 +234,12 @@ def filter_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _frequent(spark: SparkSession, folder: str) -> DataFrame:
-    return correlation.filter_frequent_words(_cleaned_tokens(spark, folder), 10)
+    """Occurrences of frequent words, written once per session for all correlation jobs."""
+    return cached_table(
+        spark,
+        f"frequent:{folder}",
+        lambda: write_table(filter_frequent_words(spark, folder), fresh_path(spark, "frequent-tokens")),
+    )
 
 
 def line_probe_words(spark: SparkSession, folder: str) -> list[str]:
@@ -298,8 +310,11 @@ def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prune_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    pruned = embeddings.prune_vocabulary(build_vocabulary(spark, folder), 5)
-    log.info("vocabulary keeps %d terms", pruned.count())
+    """Terms seen at least 5 times; their number is logged."""
+    pruned = write_table(
+        embeddings.prune_vocabulary(build_vocabulary(spark, folder), 5), fresh_path(spark, "vocabulary")
+    )
+    log.warning("vocabulary keeps %d terms", pruned.count())
     return pruned
 
 
@@ -456,6 +471,11 @@ def line_topic_report(spark: SparkSession, folder: str, k: int = 2) -> DataFrame
     return topics.top_topic_terms(beta, 10)
 
 
+def line_fourteen_topic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic job with 14 topics, for themes finer than the two-topic split."""
+    return line_topic_report(spark, folder, k=14)
+
+
 # ---------------------------------------------------------------------------
 # Sketches
 

@@ -113,6 +113,23 @@ def web_sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     return neg.unionByName(pos)
 
 
+def web_bigram_sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored words right after a negator, the top 10 per negator; the top 15
+    scored words after 'more' are written beside them."""
+    pairs = tokens.bigram_pairs(_docs(spark, folder), KEY)
+    valence = lexicons.load_valence_lexicon(table(spark, folder, "valence_lexicon"))
+    modified = sentiment.modifier_sentiment(pairs, valence, "more")
+    _write(sentiment.top_modifier_sentiment(modified, 15), "web-modifier-sentiment")
+    return sentiment.top_negation_sentiment(sentiment.negation_sentiment(pairs, valence), 10)
+
+
+def web_sentiment_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive and negative words of the articles per month of posting."""
+    docs = web_corpus_table(spark, folder).select(F.trunc("date", "month").alias("month"), "text")
+    polarity = lexicons.load_polarity_lexicon(table(spark, folder, "polarity_lexicon"))
+    return sentiment.sentiment_by_group(docs, _stop(spark, folder), polarity, "month", "articles")
+
+
 def web_term_report(spark: SparkSession, folder: str) -> DataFrame:
     """The three top-25 lists over articles; word and bigram TF-IDF tables
     keyed by (url, word) and (url, ngram) are written beside them."""
@@ -147,6 +164,18 @@ def web_word_correlation_graph(spark: SparkSession, folder: str, words: list[str
     return graph.edges
 
 
+def web_word_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 5 partners of four probe words, with articles as the feature.
+
+    The probes are the most frequent words that at least one article lacks;
+    a word in every article correlates with none.
+    """
+    counts = _write(frequency.doc_term_counts(_web_frequent(spark, folder), KEY), "web-frequent-words")
+    probes = correlation.varying_words(counts, 4, feature=KEY)
+    partners = correlation.pairwise_correlation(counts, feature=KEY, items=probes)
+    return correlation.top_correlations(partners, probes, 5)
+
+
 def _web_token_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned token arrays per article, written once per session."""
     return cached_table(
@@ -159,17 +188,52 @@ def _web_token_lists(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _web_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Stemmed term counts of the articles that have a term, written once per session."""
+
+    def build() -> DataFrame:
+        toks = tokens.explode_tokens(_web_token_lists(spark, folder), KEY)
+        return _write(topics.document_term_matrix(toks, True, 3, key=KEY), "web-dtm")
+
+    dtm = cached_table(spark, f"web-dtm:{folder}", build)
+    kept = topics.drop_empty_documents(_docs(spark, folder), dtm, KEY).select(KEY)
+    return dtm.join(kept, KEY, "left_semi")
+
+
 def web_topic_report(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     """Topic job over articles: stemmed matrix, empty-article drop, k-topic
     model (saved), top 10 terms per topic."""
-    toks = tokens.explode_tokens(_web_token_lists(spark, folder), KEY)
-    dtm = write_table(topics.document_term_matrix(toks, True, 3, key=KEY), fresh_path(spark, "web-dtm"))
-    kept = topics.drop_empty_documents(_docs(spark, folder), dtm, KEY).select(KEY)
-    model = topics.fit_lda(dtm.join(kept, KEY, "left_semi"), k=k, seed=1234, key=KEY)
+    model = topics.fit_lda(_web_matrix(spark, folder), k=k, seed=1234, key=KEY)
     model.save(fresh_path(spark, f"web-lda-{k}"))
     return topics.top_topic_terms(model.topic_terms(), 10)
 
 
+def web_topic_contrast(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms that separate topics 1 and 2 of the articles, in a model of two
+    topics and in one of 14: the 10 most skewed terms per model and direction.
+
+    Both models' term probabilities and the top 10 terms of every topic are
+    written beside it."""
+    matrix = _web_matrix(spark, folder)
+    found = []
+    for k in (2, 14):
+        beta = _write(topics.fit_lda(matrix, k=k, seed=1234, key=KEY).topic_terms(), f"web-topic-beta-{k}")
+        _write(topics.top_topic_terms(beta, 10), f"web-topic-terms-{k}")
+        ratios = topics.topic_log_ratio(topics.topic_pivot(beta, k), 1, 2, 0.001)
+        top = topics.top_log_ratio(ratios, 10).join(ratios.drop("log_ratio"), "term")
+        found.append(
+            top.select(F.lit(k).alias("topics"), "term", "topic1", "topic2", "log_ratio", "direction", "rank")
+        )
+    return found[0].unionByName(found[1])
+
+
+def web_topic_count_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """How many topics the articles have: models with 2 to 20 topics, each
+    metric rescaled to 0..1. The unscaled scores are written beside it."""
+    scores = topics.topic_count_sweep(_web_matrix(spark, folder), range(2, 21), seed=23, key=KEY)
+    return topics.normalize_topic_metrics(_write(scores, "web-topic-count-scores"))
+
+
 def web_embedding_report(spark: SparkSession, folder: str) -> DataFrame:
     """Embedding job over articles: vocabulary, co-occurrence, GloVe vectors,
     nearest words and an analogy."""

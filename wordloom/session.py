@@ -64,6 +64,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def written_broadcast(df: DataFrame, name: str) -> DataFrame:
+    """``bounded_broadcast`` of a table that takes work to compute.
+
+    The table is written first, so that counting it and joining it read the
+    same rows and don't compute them twice.
+    """
+    return bounded_broadcast(materialize(df, name))
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a small table to the driver, refusing when it exceeds ``max_rows``."""
     rows = df.limit(max_rows + 1).collect()
