@@ -62,6 +62,21 @@ def test_glove_loss_below_zero_model_and_matches_brute_force(spark):
     assert all(model.losses[i + 1] <= model.losses[i] for i in range(len(model.losses) - 1))
 
 
+def test_glove_finds_terms_of_the_same_theme(spark):
+    """Terms of one theme occur together often, others now and then."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(40):
+        for j in range(i + 1, 40):
+            weight = rng.uniform(15, 30) if i % 4 == j % 4 else rng.uniform(0.5, 2)
+            rows.append((f"t{i:02}", f"t{j:02}", float(weight)))
+    model = embeddings.fit_glove(spark.createDataFrame(rows, "term1 string, term2 string, weight double"), rank=10)
+    near = embeddings.all_neighbours(embeddings.combine_vectors(model.vectors), 5).collect()
+    assert len(near) == 200
+    assert np.mean([int(r["term"][1:]) % 4 == int(r["neighbour"][1:]) % 4 for r in near]) > 0.9
+    assert model.losses[-1] < model.losses[0]
+
+
 def test_nearest_and_analogy(spark):
     vectors = spark.createDataFrame(
         [("a", [1.0, 0.0]), ("b", [0.9, 0.1]), ("c", [0.0, 1.0]), ("z", [0.0, 0.0]), ("n", None)],

@@ -19,7 +19,7 @@ import logging
 from wordloom.functions.text import ngram_array
 from wordloom.operators import correlation, embeddings, frequency, graphs, sentiment, sketches, tokens, topics
 from wordloom.session import fresh_path, write_table
-from wordloom.plans.tables import cached_table, line_inputs
+from wordloom.plans.tables import cached_table, line_inputs, table
 from wordloom.sources import lines
 
 log = logging.getLogger(__name__)
@@ -332,6 +332,15 @@ def fit_glove(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.fit_glove(term_cooccurrence(spark, folder), rank=50, x_max=10.0, n_iter=10, tol=0.01).vectors
 
 
+def glove_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest neighbours of every term of a stored co-occurrence table,
+    by GloVe vectors trained on it."""
+    pairs = table(spark, folder, "cooccurrences")
+    tcm = pairs.groupBy(F.least("term1", "term2").alias("term1"), F.greatest("term1", "term2").alias("term2"))
+    model = embeddings.fit_glove(tcm.agg(F.sum("weight").alias("weight")), rank=50, x_max=10.0, n_iter=10, tol=0.01)
+    return embeddings.all_neighbours(embeddings.combine_vectors(model.vectors), 5)
+
+
 def embedding_report(token_lists: DataFrame, key: str = "doc_id") -> DataFrame:
     """Vocabulary pruned at 5, co-occurrence in a 5-token window, GloVe
     vectors (rank 50, at most 10 rounds), combined vectors; returns the 5
