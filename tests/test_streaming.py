@@ -44,3 +44,16 @@ def test_ingest_keeps_each_key_once(spark):
     spark.createDataFrame(_rows([2, 3], lambda k: f"line {k}"), TEXT_LINES_SCHEMA).write.mode("append").parquet(source)
     stream.ingest_line_stream(spark, source, table, ck)
     assert sorted(r["line_key"] for r in spark.read.parquet(table).collect()) == [1, 2, 3]
+
+
+def test_a_replay_without_its_checkpoint_adds_only_missing_lines(spark, tmp_path):
+    source, table = str(tmp_path / "in"), str(tmp_path / "table")
+    first = [*_rows([1, 2], lambda k: f"line {k}"), (None, "/f.txt", 9, "no key", None)]
+    spark.createDataFrame(first, TEXT_LINES_SCHEMA).write.parquet(source)
+    stream.ingest_line_stream(spark, source, table, str(tmp_path / "checkpoint"))
+    spark.createDataFrame(_rows([2, 3, 3, 4], lambda k: f"line {k}" if k < 4 else " "), TEXT_LINES_SCHEMA).write.mode(
+        "append"
+    ).parquet(source)
+    stream.ingest_line_stream(spark, source, table, str(tmp_path / "new-checkpoint"))
+    got = spark.read.parquet(table).orderBy("line_key").collect()
+    assert [(r["line_key"], r["text"]) for r in got] == [(None, "no key"), (1, "line 1"), (2, "line 2"), (3, "line 3")]
