@@ -163,19 +163,24 @@ PAGES = [
     ("<script>var a='<p>no</p>';</script>a &lt; b &amp; c<!-- no -->", "a < b & c"),
     ("<div style='display: none'><p>no</p></div><span style=\"visibility:hidden\">no</span>1 < 2", "1 < 2"),
     ("<pre>a  b\n  c</pre>d", "a  b\n  c\n\nd"),
-    ("</p></div>stray<td>cell", "stray"),
+    ("</p></div>stray<td>cell", "straycell"),
+    ("<table><form><tr><td>x</td></tr></form></table>", "x"),
+    ("<table><td>x</td><td>y</table>z", "x  y\n\nz"),
+    ("<table><tbody><td>x<tr><div><td>y</table>", "x\ny"),
+    ("<table><tbody hidden><td>no</tbody><td>yes</table>", "yes"),
+    ("<table><tr><td>a<table><td>b</table>c</body><td>d</table>", "a b c  d"),
+    ("<div><tr><td>x</td></tr></div>y", "x\ny"),
     ("", ""),
     (None, ""),
 ]
 
 
-@pytest.mark.parametrize("page, text", PAGES[:7] + PAGES[8:])
+@pytest.mark.parametrize("page, text", PAGES)
 def test_rendering(page, text):
     assert rendering.render(page) == text
 
 
 def test_rendering_bears_broken_and_deep_pages(spark):
-    assert "stray" in rendering.render(PAGES[7][0])
     assert rendering.render("<div>" * 20_000 + "deep") == "deep"
     assert rendering.render("<a href='open quote>x") is not None
     df = spark.createDataFrame([(1, p) for p, _ in PAGES], "page_id long, html string").withColumn("text", F.lit(0))

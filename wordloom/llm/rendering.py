@@ -44,15 +44,15 @@ _ENDS = {
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select", "datalist"}),
-    "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
-    "tr": ({"tr"}, {"table"}),
-    "tbody": ({"tbody", "thead", "tfoot"}, {"table"}),
-    "tfoot": ({"tbody", "thead", "tfoot"}, {"table"}),
-    "thead": ({"tbody", "thead", "tfoot"}, {"table"}),
     "body": ({"head"}, {"html"}),
 }
 _WALLS = {"table", "td", "th", "caption", "html"}
+# Parts of a table, with the elements that may hold them; what else is open inside the table ends before them.
+_GROUPS = {"tbody", "thead", "tfoot"}
+_PARTS = {
+    "caption": {"table"}, "colgroup": {"table"}, "tbody": {"table"}, "thead": {"table"}, "tfoot": {"table"},
+    "tr": {"table", *_GROUPS}, "td": {"tr", "table", *_GROUPS}, "th": {"tr", "table", *_GROUPS},
+}
 
 
 class _Block:
@@ -102,14 +102,12 @@ def _close(block: _Block, around: _Block) -> None:
             around.rows.append(block.cells)
         around.put(lines, False)
         return
-    if tag in ("tbody", "thead", "tfoot"):
+    if tag in _GROUPS:
         around.rows += block.rows
         around.put(lines, False)
         return
     if tag == "table":
         lines = lines + _table(block.rows)
-    elif block.cells:  # cells outside any row
-        lines = lines + ["  ".join(block.cells)]
     if tag == "li":
         around.items += 1
         marker = f"{around.items}. " if around.tag == "ol" else "- "
@@ -150,6 +148,21 @@ def render(page: str | None) -> str:
             if stack[depth][0] in walls:
                 return
 
+    def place(tag: str) -> bool:
+        """Make room for a part of a table; outside tables there is none."""
+        around = {"table", "td", "th", "caption", "template"}
+        inner = next((t for t, _ in reversed(stack) if t in around), "template")
+        if inner == "template":
+            return False
+        if inner != "table":  # an open cell or caption ends, and the table is around it
+            end({inner}, set())
+        while stack[-1][0] not in _PARTS[tag]:
+            pop()
+        if tag in ("td", "th") and stack[-1][0] != "tr":
+            stack.append(("tr", False))
+            blocks.append(_Block("tr"))
+        return True
+
     while at < len(page):
         token = _TOKEN.search(page, at)
         if not hidden and (text := page[at : token.start() if token else len(page)]):
@@ -163,8 +176,12 @@ def render(page: str | None) -> str:
         if token[1]:
             if tag == "p" and not any(t == "p" for t, _ in stack):
                 blocks[-1].end_line()
-            end({tag}, _WALLS - {tag} if tag not in ("table", "html", "body", "tr", "tbody", "thead", "tfoot") else set())
+            end({tag}, {"table", "template"} - {tag} if tag in _PARTS or tag == "table" else _WALLS - {tag})
+            continue
+        if tag in _PARTS and not place(tag):
             continue
+        if tag == "form" and next((t for t, _ in reversed(stack) if t in _WALLS), "") == "table":
+            continue  # between cells a form holds nothing
         if tag in _BLOCKS:
             end({"p"}, _WALLS | {"button"})
         if tag in _ENDS:
