@@ -170,6 +170,11 @@ PAGES = [
     ("<table><tbody hidden><td>no</tbody><td>yes</table>", "yes"),
     ("<table><tr><td>a<table><td>b</table>c</body><td>d</table>", "a b c  d"),
     ("<div><tr><td>x</td></tr></div>y", "x\ny"),
+    ("<div title='a hidden gem' data-style='display:none'>text</div><p HIDDEN>no", "text"),
+    ("<style>@media print{.a{display:none}.b{display:none}}.c{display:none}</style><p class=a>a<p class=b>b<p class=c>c", "a\n\nb"),
+    ("<style>@media (max-width: 600px){.a{display:none}}@media screen{.b{display:none}}</style><i class=a>a</i><i class=b>b</i>", "a"),
+    ("<style media=print>.a{display:none}</style><style>.b{display:none}/*}*/.b{display:block}</style><i class=a>a</i><i class=b>b</i>", "ab"),
+    ("<p style='display:none;display:block'>a<p hidden style='color:red'>no", "a"),
     ("", ""),
     (None, ""),
 ]

@@ -20,9 +20,11 @@ from wordloom.llm import text as texts
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z!?][^>]*+>""", re.S
 )
-_HIDING = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-_NAMES = re.compile(r"""(?:^|\s)(id|class)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_RULE = re.compile(r"([^{}]+)\{[^}]*display\s*:\s*none[^}]*\}", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/=>"'][^\s/=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_NO_RULE = re.compile(r"""/\*.*?(?:\*/|\Z)|"[^"\n]*"|'[^'\n]*'""", re.S)
+_BRACE = re.compile(r"([^{}]*)([{}])")
+_LENGTH = re.compile(r"(?:(min|max)-)?(?:device-)?(width|height)\s*(:|[<>]=?|=)\s*(\d*\.?\d+)(px|r?em|)")
 _SPACE = re.compile(r"[ \t\r\n\f]+")
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -38,6 +40,13 @@ _LINES = {
     "td", "th", "tr", "tbody", "thead", "tfoot",
 }
 _BLOCKS = _APART | _LINES
+# The screen for which style sheets are read: media types, lengths in pixels, and other traits.
+_MEDIA = {"": True, "all": True, "screen": True, "print": False, "speech": False}
+_SCREEN = {"width": 1280, "height": 800}
+_TRAITS = {
+    "orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine",
+    "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference", "scripting": "none",
+}
 # Open elements that a start tag ends, and those beyond which it doesn't look.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -55,6 +64,95 @@ _PARTS = {
 }
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Names and values of a start tag's attributes; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def _declared(style: str, name: str) -> tuple[bool, str] | None:
+    """Whether the last word on a property is important, and its value."""
+    found = [(False, "")]
+    for part in style.lower().split(";"):
+        key, _, value = part.partition(":")
+        if key.strip() == name and value.strip():
+            value, mark, _ = value.partition("!")
+            found.append((bool(mark), value.strip()))
+    last = max(range(len(found)), key=lambda i: (found[i][0], i))
+    return found[last] if last else None
+
+
+def _has(feature: str) -> bool | None:
+    """Whether the screen has a feature of a media query; None if that isn't known."""
+    name, _, value = feature.partition(":")
+    if name.strip() in _TRAITS and value:
+        return _TRAITS[name.strip()] == value.strip()
+    if not (length := _LENGTH.fullmatch(feature)):
+        return None
+    bound, side, sign, size, unit = length.groups()
+    have, size = _SCREEN[side], float(size) * (16 if unit.endswith("em") else 1)
+    holds = {">": have > size, ">=": have >= size, "<": have < size, "<=": have <= size}
+    return holds.get({"min": ">=", "max": "<="}.get(bound, sign), have == size)
+
+
+def _on_screen(media: str) -> bool:
+    """Whether a list of media queries surely holds for the screen."""
+    for query in media.lower().split(","):
+        parts = [p.strip(" ()\t\r\n\f") for p in re.split(r"\band\b", query)]
+        kind, negated = parts[0].removeprefix("only ").strip(), False
+        if kind.startswith("not "):
+            kind, negated = kind[4:].strip(" ()"), True
+        holds = [_MEDIA[kind] if kind in _MEDIA else _has(kind), *map(_has, parts[1:])]
+        if None not in holds and all(holds) != negated:
+            return True
+    return False
+
+
+def _read_sheet(sheet: str, start: int, rules: dict[str, tuple[bool, int, int, bool]]) -> None:
+    """Add what a style sheet at a place of the page says on the display of tags, classes and ids.
+
+    ``rules`` has for each of them whether that is important, how specific, its
+    place, and whether it hides; of several, the greatest holds.
+    """
+    open_rules = [["", True, ""]]  # selectors, whether they apply, and declarations
+    for part in _BRACE.finditer(_NO_RULE.sub(" ", sheet)):
+        before, brace = part.groups()
+        if brace == "{":
+            declared, _, head = before.rpartition(";")
+            open_rules[-1][2] += declared + ";"
+            head, (around, applies, _) = head.strip(), open_rules[-1]
+            if head.startswith("@"):
+                name, _, query = head[1:].replace("(", " (", 1).partition(" ")
+                query = query.strip()
+                supported = name == "supports" and not query.startswith("not")
+                applies &= name == "layer" or supported or name == "media" and _on_screen(query)
+            else:
+                applies &= not around or around.startswith("@")
+            open_rules.append([head, applies, ""])
+        elif len(open_rules) > 1:
+            selectors, applies, declared = open_rules.pop()
+            if applies and (display := _declared(declared + before, "display")):
+                for name in map(str.strip, selectors.split(",")):
+                    weight = 2 if name.startswith("#") else int(name.startswith("."))
+                    rule = (display[0], weight, start + part.start(), display[1] == "none")
+                    rules[name] = max(rule, rules.get(name, rule))
+
+
+def _hides(tag: str, attributes: dict[str, str], rules: dict[str, tuple[bool, int, int, bool]]) -> bool:
+    """Whether an element isn't shown, by its own style, the style sheets or its hidden attribute."""
+    style = attributes.get("style", "")
+    visibility = _declared(style, "visibility")
+    if visibility and visibility[1] in ("hidden", "collapse"):
+        return True
+    names = [tag, *("." + c for c in attributes.get("class", "").split()), "#" + attributes.get("id", "")]
+    said = [rules[n] for n in names if n in rules]
+    if display := _declared(style, "display"):
+        said.append((display[0], 3, 0, display[1] == "none"))
+    return max(said)[3] if said else "hidden" in attributes
+
+
 class _Block:
     """Lines of an open block, the words of its current line, and its table rows or item number."""
 
@@ -128,7 +226,8 @@ def render(page: str | None) -> str:
         return ""
     blocks = [_Block("")]
     stack: list[tuple[str, bool]] = []  # open elements, and whether they hide
-    hidden, at, unseen = 0, 0, set()
+    hidden, at = 0, 0
+    rules: dict[str, tuple[bool, int, int, bool]] = {}
 
     def pop() -> None:
         nonlocal hidden
@@ -195,11 +294,9 @@ def render(page: str | None) -> str:
                 blocks[-1].end_line()
                 blocks[-1].gap = True
             continue
-        names = {tag}
-        if unseen and rest:
-            for kind, *values in _NAMES.findall(rest):
-                names |= {("#" if kind.lower() == "id" else ".") + v for v in "".join(values).split()}
-        hides = tag in _UNSEEN or bool(rest and _HIDING.search(rest)) or not unseen.isdisjoint(names)
+        hides = tag in _UNSEEN
+        if not hides and (rules or rest and _MAY_HIDE.search(rest)):
+            hides = _hides(tag, _attributes(rest), rules)
         stack.append((tag, hides))
         hidden += hides
         if tag in _BLOCKS:
@@ -208,8 +305,8 @@ def render(page: str | None) -> str:
             stop = re.compile(f"</{tag}", re.I).search(page, at)
             stop = stop.start() if stop else len(page)
             if tag == "style":
-                for selectors in _RULE.findall(page[at:stop]):
-                    unseen |= {s.strip() for s in selectors.split(",")}
+                if _on_screen(_attributes(rest).get("media", "")):
+                    _read_sheet(page[at:stop], at, rules)
             elif not hidden:
                 blocks[-1].words.append(html.unescape(page[at:stop]))
             at = stop
