@@ -125,11 +125,35 @@ def test_quality_rejects_text_unlike_the_trusted(spark):
     assert quality.classify(df.where("false"), F.col("trusted")).count() == 0
 
 
-def test_trigram_probabilities_sum_to_one(spark):
-    model = quality.train(table(spark, [(1, "abracadabra"), (2, "a cab, a bar")]))
-    sums = model.groupBy(F.floor(F.col("gram") / quality.SYMBOLS)).agg(F.sum(F.pow(F.lit(2.0), -F.col("cost"))).alias("p"))
-    low, high = sums.agg(F.min("p"), F.max("p")).first()
-    assert low == pytest.approx(1) and high == pytest.approx(1)
+def test_character_probabilities_sum_to_one(spark):
+    docs = table(spark, [(1, "abracadabra"), (2, "a cab, a bar")]).withColumn("trusted", F.lit(True))
+    counted = quality.count_ngrams(docs)
+    for context in ("abr", "a b", "xyz", "яяя"):
+        first = sum(ord(c) << 16 * (3 - i) for i, c in enumerate(context))
+        every = spark.range(1 << 16).select((F.lit(first) + F.col("id")).alias("gram"), F.lit(0).alias("n"), F.lit(0).alias("seen"))
+        model = quality.train(counted.unionByName(every).groupBy("gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
+        own = model.where(F.shiftrightunsigned("gram", 16) == first >> 16)
+        assert own.agg(F.sum(F.pow(F.lit(2.0), -F.col("cost")))).first()[0] == pytest.approx(1)
+
+
+def test_quality_reads_every_script_and_sees_repetition(spark):
+    rng = random.Random(6)
+    words = ["река", "медленно", "течёт", "домой", "через", "старый", "город", "ночью", "и", "снова", "тихо", "поёт"]
+    prose = lambda: " ".join(rng.choice(words) for _ in range(40))
+    # Made-up gibberish: the same letters in any order.
+    mixed = "".join(rng.sample(prose().replace(" ", ""), 150))
+    rows = [(i, prose(), "ru", True) for i in range(60)]
+    rows += [(100, " ".join(mixed[i : i + 6] for i in range(0, 150, 6)), "ru", None), (101, "река " * 40, "ru", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, trusted boolean")
+    keep = {r.doc_id: r.keep for r in quality.classify(df, F.col("trusted")).collect()}
+    assert sum(keep[i] for i in range(60)) >= 58 and not keep[100] and not keep[101]
+
+
+def test_rare_ngrams_are_joined(spark):
+    docs = table(spark, ODD).withColumn("trusted", F.col("doc_id") == 1).na.fill(False)
+    model = quality.train(quality.count_ngrams(docs))
+    few, every = (sorted(r.perplexity for r in quality.perplexity(docs, model, held).collect()) for held in (5, 100_000))
+    assert len(few) == len(ODD) and few == pytest.approx(every)
 
 
 def test_unigram_score_and_markov_likelihood(spark):
