@@ -112,6 +112,21 @@ def test_license_phrases_and_notices(spark):
     assert licenses.scan(table(spark, [])).count() == 0
 
 
+def test_similar_notices_are_told_apart(spark):
+    # Made-up notices with the license that each names.
+    said = [
+        ("Licensed under CC BY 4.0.", "cc-by"), ("Licensed under CC BY 4.0. nc", "cc-by"),
+        ("Licensed under CC BY-SA 4.0.", "cc-by,cc-by-sa"), ("Licensed under CC BY-NC-SA 3.0.", "cc-by,cc-by-nc-sa"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa"),
+        ("Released under the BSD License.", "bsd"), ("Released under the House License.", ""),
+        ("Licensed under the Mozilla Public License, Version 2.0. Licensed under CC0 1.0.", "cc0,mpl"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "lgpl"),
+        *((text, label) for label, text in licenses.NOTICES if not label.startswith(("cc-by", "mit"))),
+    ]
+    got = licenses.scan(table(spark, [(i, text) for i, (text, _) in enumerate(said)])).collect()
+    assert {said[r.doc_id][0]: r.labels for r in got} == dict(said)
+
+
 def test_quality_rejects_text_unlike_the_trusted(spark):
     rng = random.Random(5)
     prose = lambda: " ".join(rng.choice(["the", "small", "river", "runs", "slowly", "home"]) for _ in range(40))

@@ -3,7 +3,9 @@
 Every word n-gram of a document that also occurs in a notice votes for the
 offset between the two. Votes are counted per offset, neighbouring offsets are
 merged (an inserted or dropped word shifts the rest of a notice by one), and
-each merged span is verified word by word against the notice.
+each merged span is verified word by word against the notice. It must hold the
+words that tell a notice from similar ones of other licenses, and where notices
+overlap the one with most words in common stays.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom import session
@@ -55,6 +57,64 @@ NOTICES = [
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ),
+    ("bsd", "Released under the BSD License."),
+    ("isc", "Released under the ISC License."),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    ("mpl", "Licensed under the Mozilla Public License, Version 2.0."),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("epl", "Licensed under the Eclipse Public License, Version 2.0."),
+    (
+        "epl",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+    ),
+    ("ecl", "Licensed under the Educational Community License, Version 2.0."),
+    ("lgpl", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    (
+        "lgpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the "
+        "GNU Lesser General Public License as published by the Free Software Foundation",
+    ),
+    ("agpl", "This work is licensed under the GNU Affero General Public License, version 3."),
+    (
+        "agpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the "
+        "GNU Affero General Public License as published by the Free Software Foundation",
+    ),
+    (
+        "bsl",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license",
+    ),
+    (
+        "zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software.",
+    ),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("cc0", "Licensed under CC0 1.0."),
+    (
+        "cc0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work",
+    ),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *(
+        notice
+        for short, name in {
+            "SA": "ShareAlike", "ND": "NoDerivatives", "NC-SA": "NonCommercial-ShareAlike", "NC-ND": "NonCommercial-NoDerivatives"
+        }.items()
+        for notice in (
+            (f"cc-by-{short.lower()}", f"Licensed under CC BY-{short} 4.0."),
+            (
+                f"cc-by-{short.lower()}",
+                f"This work is licensed under a Creative Commons Attribution-{name} 4.0 International License.",
+            ),
+        )
+    ),
 ]
 
 GRAM = 3  # words per n-gram
@@ -68,13 +128,19 @@ class _Rules:
     phrases: list[tuple[np.ndarray, str]]
     known: np.ndarray
     reach: int
+    telling: list[np.ndarray]  # for each notice, which of its words a span must hold
 
 
 def _rules(notices: list[tuple[str, str]]) -> _Rules:
     passages = spans.Passages.of([*(n for _, n in notices), *PHRASES], GRAM)
     phrases = list(zip(passages.words[len(notices) :], PHRASES.values(), strict=True))
     passages.words = passages.words[: len(notices)]
-    return _Rules(passages, phrases, passages.known(), max(map(len, passages.words)) + SLACK)
+    telling = [np.zeros(len(words), bool) for words in passages.words]
+    for (label, _), words, tells in zip(notices, passages.words, telling, strict=True):
+        for (other, _), near in zip(notices, passages.words, strict=True):
+            if label != other and _in_order(near, words) >= SHARE * len(words):
+                tells |= ~np.isin(words, near)
+    return _Rules(passages, phrases, passages.known(), max(map(len, passages.words)) + SLACK, telling)
 
 
 _SCANNED = (
@@ -123,7 +189,7 @@ def _in_order(found: np.ndarray, wanted: np.ndarray) -> int:
 
 
 def find_notices(scanned: DataFrame, rules: _Rules, notices: list[tuple[str, str]]) -> DataFrame:
-    """Verified spans: row, label, first and last word, share of the notice."""
+    """Verified spans: row, label, first and last word, share of the notice and its words found."""
     spark = scanned.sparkSession
     places = [
         (int(gram), k, at)
@@ -144,29 +210,37 @@ def find_notices(scanned: DataFrame, rules: _Rules, notices: list[tuple[str, str
     near = scanned.where(F.size("hits") > 0).select("row", F.explode("near").alias("near")).select("row", "near.*")
     within = (F.col("low") >= F.col("start") - rules.reach) & (F.col("low") < F.col("start") + F.size("words"))
     found = merged.join(near, "row").where(within)
-    wanted = [w.tolist() for w in rules.passages.words]
+    wanted = list(zip((w.tolist() for w in rules.passages.words), rules.telling, strict=True))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for r in batch.to_pylist():
-                notice = np.array(wanted[r["notice"]])
+                notice, telling = np.array(wanted[r["notice"]][0]), wanted[r["notice"]][1]
                 begin = max(0, r["low"] - r["start"])
                 part = np.array(r["words"][begin : max(0, r["high"] - r["start"]) + len(notice)])
-                share = _in_order(part, notice) / len(notice)
-                if share >= SHARE:
+                same = _in_order(part, notice)
+                share = same / len(notice)
+                if share >= SHARE and (not telling.any() or same - _in_order(part, notice[~telling]) >= telling.sum()):
                     first = r["start"] + begin
-                    out.append((r["row"], notices[r["notice"]][0], first, first + len(part) - 1, share))
-            columns = list(zip(*out, strict=True)) or [[]] * 5
-            kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64()]
-            names = ["row", "label", "first", "last", "share"]
+                    out.append((r["row"], notices[r["notice"]][0], first, first + len(part) - 1, share, same))
+            columns = list(zip(*out, strict=True)) or [[]] * 6
+            kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
+            names = ["row", "label", "first", "last", "share", "same"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     return found.select("row", "notice", "low", "high", "start", "words").mapInArrow(
-        verify, "row long, label string, first long, last long, share double"
+        verify, "row long, label string, first long, last long, share double, same long"
     )
 
 
+def _beaten(one: Column, by: Column) -> Column:
+    """Whether a span of another license covers most of this one and has more words of its notice."""
+    common = F.least(one["last"], by["last"]) - F.greatest(one["first"], by["first"]) + 1
+    shorter = F.least(one["last"] - one["first"], by["last"] - by["first"]) + 1
+    return (one["label"] != by["label"]) & (by["same"] > one["same"]) & (common * 2 > shorter)
+
+
 def scan(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """License labels of every row of ``docs`` (doc_id, text).
 
@@ -183,10 +257,11 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataF
     rows = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
     types = texts.arrow_schema(_SCANNED)
     scanned = session.materialize(rows.mapInArrow(lambda b: _scan(b, rules, types), _SCANNED), "license-scan")
-    found = find_notices(scanned, rules, notices).groupBy("row").agg(
-        F.collect_set("label").alias("found"),
-        F.max("share").alias("share"),
-        F.array_sort(F.collect_set(F.struct("first", "last", "label", "share"))).alias("spans"),
+    every = F.array_sort(F.collect_set(F.struct("first", "last", "label", "share", "same")))
+    found = find_notices(scanned, rules, notices).groupBy("row").agg(every.alias("every"))
+    best = F.filter("every", lambda one: ~F.exists("every", lambda by: _beaten(one, by)))
+    found = found.select("row", best.alias("spans")).select(
+        "row", "spans", F.array_distinct("spans.label").alias("found"), F.array_max("spans.share").alias("share")
     )
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     none = F.array().cast("array<string>")
