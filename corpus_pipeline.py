@@ -14,16 +14,27 @@ from wordloom.llm import bpe, decontamination, jaccard, language, quality, queri
 from wordloom.llm import text as texts
 from wordloom.plans.tables import table
 
-LEAST_SCORE = 0.3  # language scores below this are no language that the model knows
+LEAST_SCORE = 0.3  # texts whose best language has a smaller share than this could be in any
+LEAST_FIT = 0.005  # part of a language's labelled texts that fit it worse than a text must
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in one of the corpus's languages."""
+    """Keep documents in one of the corpus's languages.
+
+    A text must fit its language about as well as the texts labelled with it,
+    so that those in a language without labels go.
+    """
     pieces = language.short_pieces(texts.read_ranks(queries.tokenizer_file()))
     model = language.train(docs, pieces)
-    found, score = texts.free_name(docs, "_found"), texts.free_name(docs, "_score")
-    scored = language.predict(docs, model, found, score)
-    return scored.where((F.col(found) != language.UNDETERMINED) & (F.col(score) >= LEAST_SCORE)).select(docs.columns)
+    row = texts.free_name(docs, "row")
+    numbered = texts.numbered(docs, row)
+    scored = language.predict(numbered.select(row, "lang", "text"), model, "found", "score", "fit").drop("text")
+    scored = session.materialize(scored, "language-scores")
+    limits = scored.where("lang = found").groupBy("found").agg(F.percentile_approx("fit", LEAST_FIT, 10_000).alias("least"))
+    fits = F.coalesce(F.col("fit") >= F.col("least"), F.lit(True))
+    known = (F.col("found") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE) & fits
+    judged = scored.join(F.broadcast(limits), "found", "left")
+    return _without(numbered, row, judged.where(~known)).select(docs.columns)
 
 
 def _without(numbered: DataFrame, row: str, dropped: DataFrame) -> DataFrame:

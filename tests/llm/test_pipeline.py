@@ -29,6 +29,16 @@ def test_stages_take_effect_and_keep_columns(spark, tables_small):
     assert tokens.where(F.size("token_ids") > 0).count() == before
 
 
+def test_texts_in_a_language_without_labels_go(spark, tables_mid):
+    docs = spark.read.parquet(f"{tables_mid}/documents.parquet").where("lang IS NOT NULL AND length(text) > 200")
+    hidden = docs.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang")))
+    kept = corpus_pipeline.known_language(spark, hidden, tables_mid)
+    share = {r.known: r.n for r in kept.groupBy(F.col("lang").isNotNull().alias("known")).agg(F.count("*").alias("n")).collect()}
+    foreign = docs.where("lang = 'de'").count()
+    assert foreign > 50 and share.get(False, 0) < 0.1 * foreign
+    assert share[True] > 0.98 * (docs.count() - foreign)
+
+
 def test_empty_tables(spark, tables_small):
     docs = spark.read.parquet(f"{tables_small}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:

@@ -206,18 +206,19 @@ class _Scorer:
         self.words = texts.Numbering()
         self.scores = np.zeros((0, len(self.model.languages)))
 
-    def __call__(self, batch: list[str | None]) -> tuple[list[str], np.ndarray]:
+    def __call__(self, batch: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         if len(self.words) > CACHED_WORDS:
             self.reset()
-        found, sizes = [], []
+        found, sizes, lengths = [], [], []
         for text in batch:
             words = texts.ascii_words(text)
             found.append(np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
             sizes.append(len(words))
+            lengths.append(sum(map(len, words)) + len(words))
         if self.words.fresh:
             self.scores = np.vstack([self.scores, word_scores(self.model, self.words.fresh)])
             self.words.fresh = []
-        langs, sure = [], np.zeros(len(batch))
+        langs, sure, fits = [], np.zeros(len(batch)), np.zeros(len(batch))
         for i, text in enumerate(batch):
             if not text or not _LETTER.search(text):
                 langs.append(UNDETERMINED)
@@ -226,35 +227,43 @@ class _Scorer:
             best = int(mean.argmax())
             langs.append(self.model.languages[best])
             sure[i] = 1 / np.exp(mean - mean[best]).sum()
-        return langs, sure
+            fits[i] = mean[best] * sizes[i] / max(1, lengths[i])
+        return langs, sure, fits
 
 
-def predict(docs: DataFrame, model: PieceModel | None, language: str = "lang_pred", score: str = "score") -> DataFrame:
+def predict(
+    docs: DataFrame, model: PieceModel | None, language: str = "lang_pred", score: str = "score", fit: str | None = None
+) -> DataFrame:
     """``docs`` with the most likely language of each whole text and how sure that is.
 
     The score is the language's share of the per-word geometric mean
     likelihoods, from 0 to 1. A text that is null or has no letter gets
     ``und`` and 0, as every text does when ``model`` is None. Equal scores go
-    to the first language by name. New columns replace those of the same name.
+    to the first language by name. With ``fit``, a column of that name has the
+    text's log probability per byte in that language, which is low for a
+    language that the model hasn't learned. New columns replace those of the
+    same name.
     """
     if model is None:
-        return docs.withColumns({language: F.lit(UNDETERMINED), score: F.lit(0.0)})
+        return docs.withColumns({language: F.lit(UNDETERMINED), score: F.lit(0.0)} | ({fit: F.lit(0.0)} if fit else {}))
     texts.prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, fit double")
     def guess(column):
         import pandas as pd
 
         scorer = texts.kept(f"language-{shared.value.uid}", lambda: _Scorer(shared.value))
         values = [x if isinstance(x, str) else None for x in column]
-        langs, sure = [], []
+        langs, sure, fits = [], [], []
         for start in range(0, len(values), 512):
-            some, scores = scorer(values[start : start + 512])
+            some, scores, near = scorer(values[start : start + 512])
             langs += some
             sure += scores.tolist()
-        return pd.DataFrame({"lang": langs, "score": sure})
+            fits += near.tolist()
+        return pd.DataFrame({"lang": langs, "score": sure, "fit": fits})
 
     found = texts.free_name(docs, "_language")
     out = docs.withColumn(found, guess("text"))
-    return out.withColumns({language: F.col(found)["lang"], score: F.col(found)["score"]}).drop(found)
+    new = {language: F.col(found)["lang"], score: F.col(found)["score"]} | ({fit: F.col(found)["fit"]} if fit else {})
+    return out.withColumns(new).drop(found)
