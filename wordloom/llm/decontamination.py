@@ -75,6 +75,7 @@ def contaminated(
     known = passages.known()
     longest = max(map(len, passages.words), default=0)
     shared = spark.sparkContext.broadcast((passages, known))
+    row = texts.free_name(docs.select(id_column), "row")
     schema = f"{id_column} long, region long, words array<int>, seeds array<long>"
     types = texts.arrow_schema(schema)
 
@@ -95,10 +96,10 @@ def contaminated(
             )
 
     found = session.materialize(
-        docs.select(id_column, "text").mapInArrow(search, schema).withColumn("row", F.monotonically_increasing_id()),
+        docs.select(id_column, "text").mapInArrow(search, schema).withColumn(row, F.monotonically_increasing_id()),
         "benchmark-regions",
     )
-    hits = found.select("row", F.explode("seeds").alias("seed"))
+    hits = found.select(row, F.explode("seeds").alias("seed"))
     uses = hits.groupBy("seed").agg(F.count("*").alias("uses"))
     grams = [(k, int(g)) for k, words in enumerate(passages.words) for g in np.unique(passages.grams(words))]
     order = Window.partitionBy("item").orderBy(F.coalesce("uses", F.lit(0)), "seed")
@@ -106,7 +107,7 @@ def contaminated(
     ranked = ranked.withColumn("part", F.percent_rank().over(order))
     # At most one row per word of the benchmark, whose size was checked above.
     seeds = F.broadcast(ranked.where(F.col("part") <= SEED_SHARE).select("item", "seed"))
-    pairs = hits.join(seeds, "seed").groupBy("row").agg(F.collect_set("item").alias("items"))
+    pairs = hits.join(seeds, "seed").groupBy(row).agg(F.collect_set("item").alias("items"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages, _ = shared.value
@@ -131,7 +132,7 @@ def contaminated(
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [id_column, "item", "similarity"]
             )
 
-    near = found.join(pairs, "row").select(id_column, "words", "items")
+    near = found.join(pairs, row).select(id_column, "words", "items")
     copies = near.mapInArrow(compare, f"{id_column} long, item int, similarity double")
     copies = copies.groupBy(id_column, "item").agg(F.max("similarity").alias("similarity"))
     names = spark.createDataFrame([(k, item.item_id) for k, item in enumerate(items)], "item int, item_id long")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wordloom import session
 from wordloom.llm import (
     bpe,
+    credentials,
     decontamination,
     jaccard,
     language,
@@ -114,3 +115,18 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page."""
     return rendering.extract_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+BASE_SECRETS = ("assign", "access", "hex")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, tokens and keys in every document: counts, places and a digest of the places of basic kinds."""
+    found = credentials.scan(table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_SECRETS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *map(count, BASE_SECRETS),
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
