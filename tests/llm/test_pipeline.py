@@ -43,3 +43,16 @@ def test_empty_tables(spark, tables_small):
     docs = spark.read.parquet(f"{tables_small}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, tables_small).count() == 0
+
+
+def test_copies_of_benchmark_items_go_and_others_stay(spark, tables_small):
+    items = [r.text for r in spark.read.parquet(f"{tables_small}/benchmark.parquet").where("length(text) > 80").limit(2).collect()]
+    # Made-up rows: two hold a benchmark item, the others words of their own.
+    rows = [(100 + i, f"plain{i} words{i} of row{i}", "en", "s", 0) for i in range(40)]
+    for place, item in zip((5, 17), items, strict=True):
+        rows[place] = (100 + place, f"Before it. {item} After it.", "en", "s", 0)
+    documents = spark.createDataFrame(rows, spark.read.parquet(f"{tables_small}/documents.parquet").schema)
+    written = corpus_pipeline.session.materialize(documents, "test-copies")
+    for docs in (documents, written):
+        kept = corpus_pipeline.without_benchmarks(spark, docs, tables_small)
+        assert sorted(r.doc_id for r in kept.collect()) == [100 + i for i in range(40) if i not in (5, 17)]

@@ -9,6 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -100,14 +101,27 @@ def hash_remainder(column: str, divisor: int):
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % divisor
 
 
+FILE_BITS = 36  # rows of a file that can be numbered, as a power of two
+
+
 def numbered(df: DataFrame, row_column: str) -> DataFrame:
-    """``df`` written once with a unique ``row_column``.
+    """``df`` with a unique ``row_column`` that stays the same when a lost task runs again.
 
     Identifiers may be null or repeated, so decisions about rows travel by
-    this number. The written table keeps the numbers the same when a lost task
-    runs again.
+    this number. Rows that come straight from Parquet files are numbered by
+    their place in them. Other tables are written once with their numbers.
     """
-    return session.materialize(df.withColumn(row_column, F.monotonically_increasing_id()), "numbered")
+    spark, path = df.sparkSession, free_name(df, "path")
+    try:
+        placed = df.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(row_column))
+    except AnalysisException:  # not rows of files
+        return session.materialize(df.withColumn(row_column, F.monotonically_increasing_id()), "numbered")
+    names = sorted(r[0] for r in placed.select(path).distinct().collect())
+    files = [(name, number << FILE_BITS) for number, name in enumerate(names)]
+    first = free_name(placed, "first")
+    # One row for each file; Spark plans the scan from the same list.
+    numbers = F.broadcast(spark.createDataFrame(files, f"`{path}` string, `{first}` long"))
+    return placed.join(numbers, path).withColumn(row_column, F.col(first) + F.col(row_column)).select(*df.columns, row_column)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
