@@ -13,15 +13,12 @@ CASES = sorted(
     [(name[: -len("_SQL")].lower(), mod) for mod in (line_queries, web_queries) for name in dir(mod)
      if name.endswith("_SQL") and not name.startswith("_")],
 )
-# Results that the small tables leave empty (no pair correlates that strongly).
-MAY_BE_EMPTY = {"filter_correlations"}
-
 
 @pytest.mark.parametrize("name,module", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, tables_mid, name, module):
     df = getattr(module, name)(spark, tables_mid)
     sql = getattr(module, name.upper() + "_SQL")
-    assert_same(df, sql, tables_mid, min_rows=0 if name in MAY_BE_EMPTY else 1)
+    assert_same(df, sql, tables_mid)
 
 
 @pytest.mark.parametrize("name", ["line_corpus_ingest", "line_ingest_rejects", "word_counts", "clean_text", "tf_idf"])

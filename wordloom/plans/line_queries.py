@@ -253,9 +253,8 @@ def pairwise_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs with 0.85 < correlation < 0.99 (strongly related, not identical)."""
-    corr = correlation.pairwise_correlation(_frequent(spark, folder), min_corr=0.85)
-    return correlation.filter_correlations(corr, above=0.85, below=0.99)
+    """Pairs with a correlation below 0.99: all but words that only occur together."""
+    return correlation.filter_correlations(correlation.pairwise_correlation(_frequent(spark, folder)), below=0.99)
 
 
 def correlations_for(spark: SparkSession, folder: str) -> DataFrame:
@@ -698,7 +697,7 @@ def _corr_sql(select: str) -> str:
 FILTER_FREQUENT_WORDS_SQL = _corr_sql("SELECT doc_id, pos, word FROM frequent")
 PAIRWISE_CORRELATION_SQL = _corr_sql("SELECT item1, item2, correlation FROM corr")
 FILTER_CORRELATIONS_SQL = _corr_sql(
-    "SELECT item1, item2, correlation FROM corr WHERE correlation > 0.85 AND correlation < 0.99"
+    "SELECT item1, item2, correlation FROM corr WHERE correlation < 0.99"
 )
 CORRELATIONS_FOR_SQL = _corr_sql(
     "SELECT item1, item2, correlation FROM corr WHERE item1 IN (SELECT word FROM probe1)"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators import correlation, frequency, graphs, sentiment, tokens, topics
+from wordloom.operators import correlation, frequency, graphs, sentiment, similarity, tokens, topics
 from wordloom.plans.tables import cached_table, table
 from wordloom.session import fresh_path, write_table
 from wordloom.sources import lexicons, web
@@ -140,6 +140,12 @@ def web_term_report(spark: SparkSession, folder: str) -> DataFrame:
     return frequency.compare_top_terms(toks, weights, grams, 25, key=KEY)
 
 
+def similar_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Related reading: the five other articles whose wording is most like an article's, ties kept."""
+    counts = frequency.doc_term_counts_from_lists(_web_token_lists(spark, folder), KEY)
+    return similarity.similar_documents(frequency.tf_idf(counts, KEY), 5, KEY)
+
+
 def web_bigram_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Edges of raw-text bigrams of non-stop words seen more than 5 times;
     edge and vertex tables are written."""
