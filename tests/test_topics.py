@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
-from wordloom.operators import topics
+from wordloom.operators import topic_models, topics
 
 BETA = [
     (1, "w1", 0.5), (1, "w2", 0.3), (1, "w3", 0.1995), (1, "w4", 0.0005),
@@ -69,3 +71,47 @@ def test_lda_betas_sum_to_one_and_planted_topics_separate(spark):
     best = {t: max((r for r in beta if r["topic"] == t), key=lambda r: r["beta"])["term"] for t in (1, 2)}
     fruit = {"apple", "pear", "plum", "fig"}
     assert (best[1] in fruit) != (best[2] in fruit)
+
+
+def planted(spark):
+    """Documents about fruit or about vehicles, as a matrix."""
+    about = (["apple", "pear", "plum", "fig"], ["car", "bus", "train", "tram"])
+    rows = [(d, w, 1 + (d + i) % 4) for d in range(80) for i, w in enumerate(about[d % 2])]
+    return spark.createDataFrame(rows, "doc_id long, term string, n long")
+
+
+def test_models_share_passes_and_repeat(spark, monkeypatch):
+    monkeypatch.setattr(topic_models, "BLOCK_ENTRIES", 50)  # several blocks
+    dtm = planted(spark)
+    together = topic_models.fit_topic_models(dtm, [2, 3], seed=7, max_iter=8)
+    again = topic_models.fit_topic_models(dtm.repartition(5), [2, 3], seed=7, max_iter=8)
+    rows = lambda m: sorted(map(tuple, m.topic_terms().collect()))
+    assert rows(together) == rows(again)
+    sums = together.topic_terms().groupBy("topics", "topic").agg({"beta": "sum"}).collect()
+    assert len(sums) == 5 and all(r[2] == pytest.approx(1) for r in sums)
+    weights = together.document_topics().groupBy("topics", "doc_id").agg({"gamma": "sum"}).collect()
+    assert len(weights) == 160 and all(r[2] == pytest.approx(1) for r in weights)
+    empty = topic_models.fit_topic_models(dtm.where("false"), [2], max_iter=2)
+    assert empty.topic_terms().count() == 0 and empty.log_likelihood() == 0
+
+
+def test_likelihood_of_given_models(spark):
+    dtm = planted(spark)
+    model = topic_models.fit_topic_models(dtm, [2, 4], max_iter=3)
+    got = topic_models.log_likelihoods(dtm, model.topic_terms(), model.document_topics())
+    assert {r.topics: r.log_likelihood for r in got.collect()} == {k: pytest.approx(v) for k, v in model.fits.items()}
+    beta = {(r.topics, r.topic, r.term): r.beta for r in model.topic_terms().collect()}
+    gamma = {(r.topics, r.doc_id, r.topic): r.gamma for r in model.document_topics().collect()}
+    plain = sum(
+        r.n * math.log(sum(gamma[4, r.doc_id, t] * beta[4, t, r.term] for t in range(1, 5))) for r in dtm.collect()
+    )
+    assert model.fits[4] == pytest.approx(plain)
+
+
+def test_more_passes_fit_better_and_sweep_scores_every_model(spark):
+    dtm = planted(spark)
+    fits = [topic_models.fit_topic_models(dtm, [2], seed=3, max_iter=n).log_likelihood() for n in (1, 10)]
+    assert fits[0] < fits[1]
+    scores = topics.topic_count_sweep(dtm, [2, 3, 4], max_iter=3).collect()
+    assert {(r.topics, r.metric) for r in scores} == {(k, m) for k in (2, 3, 4) for m in topics.METRIC_GOALS}
+    assert all(r.score is not None for r in scores)

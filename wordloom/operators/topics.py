@@ -1,33 +1,28 @@
-"""Stemming, document-term matrices, LDA topic models and topic-count metrics.
-
-Topic models are MLlib's LDA (online variational Bayes). Its model keeps the
-k x V topic matrix on the driver, so V is the number of distinct matrix terms
-and k the topic count; everything else (counting, stemming, scoring topics,
-document-topic mass) runs as distributed DataFrame work, and only k x k
-summaries reach the driver for the eigenvalues of the Arun metric.
+"""Stemming, document-term matrices, topic tables and topic-count metrics.
 
 Metric definitions: Cao et al. (2009) mean cosine between topics; Arun et al.
 (2010) divergence between the singular values of the topic-term matrix and
 the topic mass over documents; Deveaud et al. (2014) mean symmetric
-divergence between topics.
+divergence between topics. Only k x k summaries of a model reach the driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from wordloom.functions.stemmer import stem
-from wordloom.session import bounded_broadcast, collect_bounded, fresh_path, ship_package, written_broadcast
+from wordloom.operators.topic_models import TopicModels, fit_topic_models
+from wordloom.session import collect_bounded, materialize, ship_package, written_broadcast
 
 METRIC_GOALS = {
     "CaoJuan2009": "minimize",
@@ -75,83 +70,9 @@ def drop_empty_documents(docs: DataFrame, dtm: DataFrame, key: str = "doc_id") -
     return docs.join(dtm.select(key).distinct(), key, "left_semi")
 
 
-@dataclass
-class TopicModel:
-    """A fitted LDA model with its vocabulary and training vectors."""
-
-    model: LocalLDAModel
-    vocabulary: CountVectorizerModel
-    vectors: DataFrame
-    k: int
-    key: str
-
-    def topic_terms(self) -> DataFrame:
-        """P(term | topic) for every topic (from 1) and term: ``topic, term, beta``."""
-        spark = self.vectors.sparkSession
-        size = len(self.vocabulary.vocabulary)
-        terms = spark.createDataFrame(list(enumerate(self.vocabulary.vocabulary)), "term_index int, term string")
-        described = self.model.describeTopics(maxTermsPerTopic=size)
-        long = described.select(
-            (F.col("topic") + 1).cast("int").alias("topic"),
-            F.explode(F.arrays_zip("termIndices", "termWeights")).alias("tw"),
-        ).select("topic", F.col("tw.termIndices").alias("term_index"), F.col("tw.termWeights").alias("beta"))
-        return long.join(bounded_broadcast(terms), "term_index").select("topic", "term", "beta")
-
-    def document_topics(self) -> DataFrame:
-        """Document-topic weights and document lengths: ``key, topic, gamma, length``."""
-        scored = self.model.transform(self.vectors)
-        return scored.select(
-            self.key,
-            F.col("length"),
-            F.posexplode(vector_to_array("topicDistribution")).alias("topic", "gamma"),
-        ).select(self.key, (F.col("topic") + 1).cast("int").alias("topic"), "gamma", "length")
-
-    def log_likelihood(self) -> float:
-        """Variational lower bound on the log likelihood of the training documents."""
-        return float(self.model.logLikelihood(self.vectors))
-
-    def log_perplexity(self) -> float:
-        return float(self.model.logPerplexity(self.vectors))
-
-    def save(self, path: str) -> None:
-        """Keep the fitted model, so document-topic weights can be computed later."""
-        self.model.write().save(f"{path}/lda")
-        self.vocabulary.write().save(f"{path}/vocabulary")
-
-
-def term_vectors(dtm: DataFrame, key: str = "doc_id") -> tuple[DataFrame, CountVectorizerModel]:
-    """Count vectors per document from a long matrix, with the fitted vocabulary.
-
-    The vocabulary holds every distinct term of the matrix (no cap).
-    """
-    bags = dtm.groupBy(key).agg(
-        F.flatten(F.collect_list(F.array_repeat("term", F.col("n").cast("int")))).alias("terms"),
-        F.sum("n").cast("double").alias("length"),
-    )
-    n_terms = dtm.select(F.count_distinct("term")).first()[0]
-    cv = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max(1, n_terms), minDF=1.0)
-    vocab = cv.fit(bags)
-    return vocab.transform(bags).select(key, "features", "length"), vocab
-
-
-def _lda(k: int, seed: int, max_iter: int) -> LDA:
-    """Variational Bayes in which every iteration reads every document.
-
-    With whole passes the first steps can be long, so the learning offset,
-    which damps steps made from small samples, is 1.
-    """
-    return LDA(
-        k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, learningOffset=1.0,
-        featuresCol="features",
-    )
-
-
-def fit_lda(dtm: DataFrame, k: int = 2, seed: int = 1234, max_iter: int = 10, key: str = "doc_id") -> TopicModel:
+def fit_lda(dtm: DataFrame, k: int = 2, seed: int = 1234, max_iter: int = 10, key: str = "doc_id") -> TopicModels:
     """Fit a k-topic LDA model to all documents of a document-term matrix."""
-    vectors, vocab = term_vectors(dtm, key)
-    vectors = vectors.persist()
-    model = _lda(k, seed, max_iter).fit(vectors)
-    return TopicModel(model, vocab, vectors, k, key)
+    return fit_topic_models(dtm, [k], seed, max_iter, key)
 
 
 def top_topic_terms(beta: DataFrame, top: int = 10) -> DataFrame:
@@ -188,33 +109,36 @@ def top_log_ratio(ratios: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Matrices of ``topic_matrices`` over the terms of a task, one row per topic count."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        topics = batch["topics"].to_numpy()
+        for k in np.unique(topics).tolist():
+            b = batch["b"].filter(pa.array(topics == k)).flatten().to_numpy().reshape(-1, k)
+            logs = np.log(np.where(b > 0, b, 1))
+            own = (b * logs).T @ (b > 0).astype(float)
+            cross = b.T @ logs
+            sums[k] = sums.get(k, 0) + np.stack([b.T @ b, own + own.T - cross - cross.T])
+    for k, (g, d) in sums.items():
+        columns = [pa.array([k], pa.int32()), pa.array([g.ravel().tolist()]), pa.array([d.ravel().tolist()])]
+        yield pa.RecordBatch.from_arrays(columns, ["topics", "g", "d"])
+
+
 def topic_matrices(beta: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Per topic count k, the k x k matrices G = B B^T and
     D[i, j] = sum_w (B_iw - B_jw) ln(B_iw / B_jw) (terms with a zero beta in
     either topic add nothing).
 
-    Each term's k betas form one array; its k x k outer products are summed
-    per topic count with MLlib's vector ``Summarizer`` (a partial, map-side
-    combined aggregate), so the cost is one pass over the k x V table with no
-    join, and only the k x k sums reach the driver.
+    Each term's k betas form one array. Every task adds up matrix products
+    over its terms, and only k x k sums reach the driver.
     """
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import Summarizer
-
     per_term = beta.groupBy("topics", "term").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("topic", "beta"))), lambda t: t["beta"]).alias("b")
     )
-    gram = F.flatten(F.transform("b", lambda x: F.transform("b", lambda y: x * y)))
-    div = F.flatten(
-        F.transform(
-            "b",
-            lambda x: F.transform(
-                "b", lambda y: F.when((x > 0) & (y > 0), (x - y) * F.ln(x / y)).otherwise(F.lit(0.0))
-            ),
-        )
-    )
-    sums = per_term.groupBy("topics").agg(
-        Summarizer.sum(array_to_vector(gram)).alias("g"), Summarizer.sum(array_to_vector(div)).alias("d")
+    parts = per_term.select(F.col("topics").cast("int"), "b").mapInArrow(_products, "topics int, g array<double>, d array<double>")
+    sums = parts.groupBy("topics").agg(
+        Summarizer.sum(array_to_vector("g")).alias("g"), Summarizer.sum(array_to_vector("d")).alias("d")
     )
     out = {}
     for r in collect_bounded(sums, 10_000, "topic counts"):
@@ -300,35 +224,29 @@ def normalize_topic_metrics(scores: DataFrame) -> DataFrame:
     )
 
 
+def score_models(beta: DataFrame, gamma: DataFrame, likelihoods: DataFrame) -> DataFrame:
+    """All selection metrics of some models: ``topics, log_likelihood, cao_juan, arun, deveaud``.
+
+    ``beta`` is as for ``topic_cao_juan``, ``gamma`` as for ``topic_arun``, and
+    ``likelihoods`` has topics and log_likelihood.
+    """
+    beta = materialize(beta, "scored-betas")
+    scores = likelihoods
+    for name, found in (
+        ("cao_juan", topic_cao_juan(beta)), ("arun", topic_arun(beta, gamma)), ("deveaud", topic_deveaud(beta))
+    ):
+        scores = scores.join(found.withColumnRenamed("score", name), "topics")
+    return scores.select("topics", "log_likelihood", "cao_juan", "arun", "deveaud")
+
+
 def topic_count_sweep(dtm: DataFrame, ks=range(2, 21), seed: int = 23, key: str = "doc_id", max_iter: int = 10) -> DataFrame:
     """Fit one LDA model per topic count and score it: ``topics, metric, score``.
 
-    Metrics: the variational log likelihood (``log_likelihood``), CaoJuan2009,
-    Arun2010 and Deveaud2014. The count vectors are built once and reused.
+    Metrics: ``log_likelihood``, CaoJuan2009, Arun2010 and Deveaud2014. All
+    models are trained in the same passes over the matrix.
     """
-    spark = dtm.sparkSession
-    vectors, vocab = term_vectors(dtm, key)
-    vectors = vectors.persist()
-    # Each model's tables are written as soon as it is fitted, into one
-    # folder per table partitioned by topic count: a job then carries one
-    # model's k x V matrix, never all of them at once.
-    beta_dir, gamma_dir = fresh_path(spark, "sweep-beta"), fresh_path(spark, "sweep-gamma")
-    likelihoods = []
-    for k in ks:
-        tm = TopicModel(_lda(k, seed, max_iter).fit(vectors), vocab, vectors, k, key)
-        tm.topic_terms().write.mode("errorifexists").parquet(f"{beta_dir}/topics={k}")
-        tm.document_topics().write.mode("errorifexists").parquet(f"{gamma_dir}/topics={k}")
-        likelihoods.append((int(k), "log_likelihood", tm.log_likelihood()))
-    vectors.unpersist()
-    beta = spark.read.parquet(beta_dir)
-    gamma = spark.read.parquet(gamma_dir)
-    mats = topic_matrices(beta)
-    mass = topic_mass(gamma)
-    rows = list(likelihoods)
-    for k, (g, d) in mats.items():
-        norms = np.sqrt(np.diag(g))
-        pairs = [g[i, j] / (norms[i] * norms[j]) for i in range(k) for j in range(i + 1, k) if norms[i] * norms[j] > 0]
-        rows.append((k, "CaoJuan2009", float(np.mean(pairs)) if pairs else None))
-        rows.append((k, "Arun2010", _arun(g, mass.get(k, np.zeros(k)))))
-        rows.append((k, "Deveaud2014", float(sum(0.5 * d[i, j] for i in range(k) for j in range(i + 1, k)) / (k * (k - 1)))))
-    return spark.createDataFrame(rows, "topics int, metric string, score double")
+    models = fit_topic_models(dtm, list(ks), seed, max_iter, key)
+    fits = dtm.sparkSession.createDataFrame(list(models.fits.items()), "topics int, log_likelihood double")
+    scores = score_models(models.topic_terms(), models.document_topics(), fits)
+    names = {"cao_juan": "CaoJuan2009", "arun": "Arun2010", "deveaud": "Deveaud2014"}
+    return scores.withColumnsRenamed(names).unpivot("topics", ["log_likelihood", *names.values()], "metric", "score")

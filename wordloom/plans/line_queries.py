@@ -434,11 +434,11 @@ def fit_lda(spark: SparkSession, folder: str, k: int = 2, seed: int = 1234) -> D
     """Beta of a k-topic model; the fitted model is saved to the work folder."""
     model = topics.fit_lda(_kept_matrix(spark, folder), k=k, seed=seed)
     model.save(fresh_path(spark, f"lda-{k}"))
-    return model.topic_terms()
+    return model.topic_terms().drop("topics")
 
 
 def topic_likelihood(spark: SparkSession, folder: str) -> DataFrame:
-    """Variational log likelihood and log perplexity of the two-topic model."""
+    """Log likelihood and log perplexity of the two-topic model on its documents."""
     model = topics.fit_lda(_kept_matrix(spark, folder), k=2, seed=1234)
     return spark.createDataFrame(
         [(2, model.log_likelihood(), model.log_perplexity())],
@@ -473,7 +473,7 @@ def line_topic_report(spark: SparkSession, folder: str, k: int = 2) -> DataFrame
     contrast with its top 10 terms per side (written beside it)."""
     model = topics.fit_lda(_kept_matrix(spark, folder), k=k, seed=1234)
     model.save(fresh_path(spark, f"line-lda-{k}"))
-    beta = write_table(model.topic_terms(), fresh_path(spark, "line-topic-beta"))
+    beta = write_table(model.topic_terms().drop("topics"), fresh_path(spark, "line-topic-beta"))
     ratios = topics.topic_log_ratio(topics.topic_pivot(beta, k), 1, 2, 0.001)
     write_table(topics.top_log_ratio(ratios, 10), fresh_path(spark, "line-topic-log-ratio"))
     return topics.top_topic_terms(beta, 10)

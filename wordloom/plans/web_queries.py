@@ -211,7 +211,7 @@ def web_topic_report(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     model (saved), top 10 terms per topic."""
     model = topics.fit_lda(_web_matrix(spark, folder), k=k, seed=1234, key=KEY)
     model.save(fresh_path(spark, f"web-lda-{k}"))
-    return topics.top_topic_terms(model.topic_terms(), 10)
+    return topics.top_topic_terms(model.topic_terms().drop("topics"), 10)
 
 
 def web_topic_contrast(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +223,7 @@ def web_topic_contrast(spark: SparkSession, folder: str) -> DataFrame:
     matrix = _web_matrix(spark, folder)
     found = []
     for k in (2, 14):
-        beta = _write(topics.fit_lda(matrix, k=k, seed=1234, key=KEY).topic_terms(), f"web-topic-beta-{k}")
+        beta = _write(topics.fit_lda(matrix, k=k, seed=1234, key=KEY).topic_terms().drop("topics"), f"web-topic-beta-{k}")
         _write(topics.top_topic_terms(beta, 10), f"web-topic-terms-{k}")
         ratios = topics.topic_log_ratio(topics.topic_pivot(beta, k), 1, 2, 0.001)
         top = topics.top_log_ratio(ratios, 10).join(ratios.drop("log_ratio"), "term")
