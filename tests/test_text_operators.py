@@ -200,3 +200,15 @@ def test_manifest_counts_lines_of_files_with_unusual_names(spark, tmp_path):
         (tmp_path / name).write_text("one\n\ntwo\n", encoding="utf-8")
     got = {r.file_path: r.lines for r in lines.corpus_manifest(spark, str(tmp_path)).collect()}
     assert got == {"/with space.txt": 3, "/100%.txt": 3, "/é+.txt": 3}
+
+
+def test_a_long_word_list_is_joined(spark, monkeypatch):
+    df = spark.createDataFrame(
+        [(1, "the cat, the theme of it"), (2, None), (3, ""), (4, "the"), (4, "the"), (5, "don't the_x xthe")], "id long, text string"
+    )
+    listed = ["the", "it", "theme of", "don't", "", None]
+    short = sorted(map(tuple, tokens.remove_words(df, listed).collect()), key=repr)
+    assert short == sorted([(1, " cat,   "), (2, None), (3, ""), (4, ""), (4, ""), (5, " the_x xthe")], key=repr)
+    monkeypatch.setattr(tokens, "MAX_SET_WORDS", 1)
+    long = tokens.remove_words(df, listed)
+    assert long.columns == df.columns and sorted(map(tuple, long.collect()), key=repr) == short

@@ -58,39 +58,50 @@ def ngram_array(tokens: Column, n: int = 2) -> Column:
     return F.when(F.size(tokens) >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
-def word_list_pattern(words: list[str]) -> str | None:
-    """A Java pattern matching any listed word as a whole word, longest first.
+def word_runs(text: Column) -> Column:
+    """A text cut into whole words and what stands between them, in order."""
+    return F.regexp_extract_all(text, F.lit(rf"[{WORD_CHAR_CLASS}]++|[^{WORD_CHAR_CLASS}]++"), 0)
+
+
+def phrase_pattern(phrases: list[str]) -> str | None:
+    """A Java pattern matching any listed phrase between word borders, longest first.
 
     Entries are literal text. Returns None for an empty list.
     """
-    unique = sorted({w for w in words if w}, key=lambda w: (-len(w), w))
+    unique = sorted({w for w in phrases if w}, key=lambda w: (-len(w), w))
     if not unique:
         return None
     alternation = "|".join(re.escape(w) for w in unique)
     return rf"(?<![{WORD_CHAR_CLASS}])(?:{alternation})(?![{WORD_CHAR_CLASS}])"
 
 
+def is_phrase(entry: Column) -> Column:
+    """True for a list entry that is more than one whole word, such as ``don't`` or ``of the``."""
+    return entry.rlike(rf"[^{WORD_CHAR_CLASS}]")
+
+
+def remove_phrases_expr(text: Column, phrases: list[str]) -> Column:
+    """Delete every occurrence of the listed phrases; where they overlap the longer one goes."""
+    pattern = phrase_pattern(phrases)
+    return text if pattern is None else F.regexp_replace(text, F.lit(pattern), F.lit(""))
+
+
 def remove_words_expr(text: Column, words: list[str]) -> Column:
-    """Delete every whole-word occurrence of the listed words; spaces stay."""
-    pattern = word_list_pattern(words)
-    if pattern is None:
+    """Delete the listed whole words by looking up each word of the text in their set."""
+    if not words:
         return text
-    return F.regexp_replace(text, F.lit(pattern), F.lit(""))
-
+    return F.array_join(F.filter(word_runs(text), lambda run: ~run.isin(words)), "")
 
-def clean_text_expr(text: Column, stop_words: list[str]) -> Column:
-    """Normalize a text for bag-of-words work, in this order.
 
-    Line breaks become spaces, punctuation and symbols are deleted (so
-    well-known becomes wellknown and don't becomes dont), the text is
-    lower-cased, stop words are deleted as whole words, and each run of white
-    space becomes one space. The result is not trimmed.
-    """
+def without_punctuation(text: Column) -> Column:
+    """Line breaks as spaces, punctuation and symbols deleted (well-known becomes wellknown), lower case."""
     out = F.regexp_replace(text, F.lit(r"[\r\n]"), F.lit(" "))
-    out = F.regexp_replace(out, F.lit(PUNCT_PATTERN), F.lit(""))
-    out = F.lower(out)
-    out = remove_words_expr(out, stop_words)
-    return F.regexp_replace(out, F.lit(rf"[{WHITE_SPACE_CLASS}]+"), F.lit(" "))
+    return F.lower(F.regexp_replace(out, F.lit(PUNCT_PATTERN), F.lit("")))
+
+
+def single_spaces(text: Column) -> Column:
+    """Each run of white space as one space; the result is not trimmed."""
+    return F.regexp_replace(text, F.lit(rf"[{WHITE_SPACE_CLASS}]+"), F.lit(" "))
 
 
 def space_tokens(text: Column) -> Column:

@@ -11,11 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import clean_text_expr, ngram_array, remove_words_expr, space_tokens, word_array
-from wordloom.session import bounded_broadcast, collect_bounded
-
-# Largest word list that is compiled into a deletion pattern.
-MAX_PATTERN_WORDS = 50_000
+from wordloom.functions.text import (
+    is_phrase,
+    ngram_array,
+    remove_phrases_expr,
+    remove_words_expr,
+    single_spaces,
+    space_tokens,
+    without_punctuation,
+    word_array,
+    word_runs,
+)
+from wordloom.session import bounded_broadcast, collect_bounded, materialize
+
+MAX_SET_WORDS = 5_000  # longest word list that becomes part of an expression; longer ones are joined
+MAX_PHRASES = 50_000  # most list entries of several words, which are searched for by a pattern
 
 
 def tokenize_words(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -60,28 +70,44 @@ def remove_stop_words(tokens: DataFrame, stop: DataFrame, col: str = "word") ->
     return tokens.join(bounded_broadcast(stop_words), col, "left_anti").select(*tokens.columns)
 
 
-def stop_word_list(stop: DataFrame) -> list[str]:
-    """The stop list as Python strings, for compiling into a pattern."""
-    rows = collect_bounded(stop.select("word").distinct(), MAX_PATTERN_WORDS, "stop list")
-    return [r["word"] for r in rows if r["word"] is not None]
-
-
 def remove_words(docs: DataFrame, words: list[str] | DataFrame, text: str = "text") -> DataFrame:
     """Delete whole listed words (case-sensitive, literal) inside each text.
 
     A whole word is not preceded or followed by a letter, mark, digit or
-    underscore; where entries overlap the longer one is deleted. The spaces
-    around a deleted word stay.
+    underscore. Entries of several words go first; where they overlap the
+    longer one is deleted. The spaces around a deleted word stay.
+
+    Each word of a text is looked up in the list, so a long list costs no more
+    than a short one. One above ``MAX_SET_WORDS`` is joined with the words of
+    the texts instead of being part of the query.
     """
-    word_list = stop_word_list(words) if isinstance(words, DataFrame) else list(words)
-    return docs.withColumn(text, remove_words_expr(F.col(text), word_list))
+    if not isinstance(words, DataFrame):
+        words = docs.sparkSession.createDataFrame([(w,) for w in words], "word string")
+    entries = words.select("word").where("word != ''").distinct()
+    phrases = collect_bounded(entries.where(is_phrase(F.col("word"))), MAX_PHRASES, "list of phrases")
+    docs = docs.withColumn(text, remove_phrases_expr(F.col(text), [r["word"] for r in phrases]))
+    single = entries.where(~is_phrase(F.col("word")))
+    listed = [r["word"] for r in single.limit(MAX_SET_WORDS + 1).collect()]
+    if len(listed) <= MAX_SET_WORDS:
+        return docs.withColumn(text, remove_words_expr(F.col(text), listed))
+    return _without_joined(docs, single, text)
+
+
+def _without_joined(docs: DataFrame, words: DataFrame, text: str) -> DataFrame:
+    """``docs`` without the words of a long list. Texts are cut into words, joined and put together again."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "texts")
+    runs = rows.select("_row", F.posexplode(word_runs(F.col(text))).alias("_pos", "word"))
+    kept = runs.join(bounded_broadcast(words), "word", "left_anti").groupBy("_row")
+    kept = kept.agg(F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_kept"))
+    left = F.when(F.col(text).isNotNull(), F.coalesce(F.array_join("_kept.word", ""), F.lit("")))
+    return rows.join(kept, "_row", "left").withColumn(text, left).select(*docs.columns)
 
 
 def clean_text(docs: DataFrame, stop: DataFrame | list[str], text: str = "text") -> DataFrame:
     """Normalize each text: line breaks to spaces, punctuation deleted,
     lower case, stop words deleted, white space collapsed (not trimmed)."""
-    word_list = stop_word_list(stop) if isinstance(stop, DataFrame) else list(stop)
-    return docs.withColumn(text, clean_text_expr(F.col(text), word_list))
+    plain = docs.withColumn(text, without_punctuation(F.col(text)))
+    return remove_words(plain, stop, text).withColumn(text, single_spaces(F.col(text)))
 
 
 def tokenize_whitespace(cleaned: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
