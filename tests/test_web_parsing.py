@@ -35,6 +35,41 @@ def test_stray_end_p_makes_an_empty_paragraph():
     assert H.paragraphs(H.parse("<div>a</div></p><p>b</p>")) == ["", "b"]
 
 
+def outline(node):
+    """The tree as nested text, for comparison."""
+    return "".join(c if isinstance(c, str) else f"<{c.tag}>{outline(c)}</{c.tag}>" for c in node.children)
+
+
+def test_formatting_that_ends_inside_a_block():
+    cases = {
+        "<b><p>x</b>y</p>": "<b></b><p><b>x</b>y</p>",
+        "<p>1<b>2<i>3</b>4</i>5</p>": "<p>1<b>2<i>3</i></b><i>4</i>5</p>",
+        "<a>1<div>2<div>3</a>4</div>5</div>": "<a>1</a><div><a>2</a><div><a>3</a>4</div>5</div>",
+        "<b>1<i>2<p>3</b>4": "<b>1<i>2</i></b><i><p><b>3</b>4</p></i>",
+        "<i>a</b>c</i>": "<i>ac</i>",
+    }
+    for page, want in cases.items():
+        assert outline(H.parse(page)) == want, page
+    assert H.paragraphs(H.parse("<b><p>x</b>y</p>")) == ["xy"]
+
+
+def test_tables_imply_rows_and_move_other_content_out():
+    cases = {
+        "<table><tr><td>a<td>b<tr><th>c</table>d": "<table><tbody><tr><td>a</td><td>b</td></tr><tr><th>c</th></tr></tbody></table>d",
+        "<div><table><p>x</p><td>y</table></div>": "<div><p>x</p><table><tbody><tr><td>y</td></tr></tbody></table></div>",
+        "<table>lost<thead><tr><td><p>in</table>": "lost<table><thead><tr><td><p>in</p></td></tr></thead></table>",
+        "a<td>b</td>c": "abc",
+        "<table><td><b>1</td><td>2</table>3": "<table><tbody><tr><td><b>1</b></td><td>2</td></tr></tbody></table>3",
+        "<table><tr><td><table><tr><td>1</table>2": "<table><tbody><tr><td><table><tbody><tr><td>1</td></tr></tbody></table>2</td></tr></tbody></table>",
+    }
+    for page, want in cases.items():
+        assert outline(H.parse(page)) == want, page
+
+
+def test_template_content_is_not_part_of_the_page():
+    assert H.paragraphs(H.parse("<template><p>no</p></template><p>yes</p>")) == ["yes"]
+
+
 def test_spans_inside_date_container():
     assert H.spans_in(H.parse(ARTICLE), "post-date") == ["3rd Mar 2023", "edited"]
 

@@ -6,8 +6,10 @@ element tree with the parts of the HTML5 tree-construction rules that
 ordinary blog pages exercise: void elements, implied end tags (an open ``p``
 ends at the next block element or ``p``; ``li``, ``dd`` and ``dt`` end their
 predecessor), end tags matched by scope, a stray ``</p>`` that opens and
-closes an empty paragraph, and re-opened formatting elements (``b``, ``i``,
-...) after a block boundary. It is a per-page helper, not a general parser.
+closes an empty paragraph, formatting elements (``b``, ``i``, ...) that are
+re-opened after a block boundary or end inside a block, and implied table rows
+with other content moved out of the table. It is a per-page helper, not a
+general parser.
 """
 
 from __future__ import annotations
@@ -47,6 +49,17 @@ SPECIAL = frozenset(
 )
 
 
+# What an element of a table can stand in, and what is implied if it doesn't.
+TABLE_PARENTS = {
+    "td": ("tr",), "th": ("tr",), "tr": ("tbody", "thead", "tfoot"),
+    "tbody": ("table",), "thead": ("table",), "tfoot": ("table",),
+    "caption": ("table",), "colgroup": ("table",), "col": ("colgroup",),
+}
+NO_CONTENT = frozenset("table tbody thead tfoot tr".split())  # content that isn't part of the table moves before it
+NOT_FORMATTED = RAW_TEXT | frozenset(("html", "head", "body", "title", "meta", "link", "base", *TABLE_PARENTS))
+STAYS = frozenset((*TABLE_PARENTS, "script", "style", "template"))
+
+
 class Element:
     __slots__ = ("tag", "attrs", "children", "parent", "order")
 
@@ -76,30 +89,72 @@ class Element:
         return "".join(out)
 
     def iter(self):
-        """Descendant elements in document order (self first)."""
+        """Descendant elements in document order (self first); what a template holds isn't part of the page."""
         stack = [self]
         while stack:
             node = stack.pop()
             yield node
-            stack.extend(reversed(node.elements()))
+            if node.tag != "template":
+                stack.extend(reversed(node.elements()))
+
+    def add(self, child: "Element | str") -> None:
+        """Append text or an element, which leaves its former parent."""
+        if isinstance(child, Element):
+            if child.parent is not None:
+                child.parent.children = [c for c in child.parent.children if c is not child]
+            child.parent = self
+        self.children.append(child)
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.count = 0
         self.root = Element("#document", {}, None, 0)
         self.stack: list[Element] = [self.root]
         self.active: list[Element] = []
 
     # -- tree helpers -----------------------------------------------------
     def _new(self, tag: str, attrs: dict[str, str]) -> Element:
-        self.count += 1
-        parent = self.stack[-1]
-        node = Element(tag, attrs, parent, self.count)
-        parent.children.append(node)
+        node = Element(tag, attrs, None, 0)
+        self._place(node, self.stack[-1], tag not in STAYS)
         return node
 
+    def _place(self, child: "Element | str", parent: Element, content: bool) -> None:
+        """Add a child to ``parent``, or before the table if it is content that no table part can hold."""
+        table = next((n for n in reversed(self.stack) if n.tag == "table"), None)
+        if not content or parent.tag not in NO_CONTENT or table is None or table.parent is None:
+            return parent.add(child)
+        table.parent.add(child)
+        siblings = table.parent.children
+        siblings.insert(next(i for i, c in enumerate(siblings) if c is table), siblings.pop())
+
+    def _leave(self, at: int) -> None:
+        """End the open elements from a place on; formatting doesn't go on after the cell it began in."""
+        ended = self.stack[at:]
+        del self.stack[at:]
+        self.active = [e for e in self.active if e not in ended]
+
+    def _end_table_part(self, tag: str) -> None:
+        for at in range(len(self.stack) - 1, 0, -1):
+            if self.stack[at].tag == tag:
+                return self._leave(at)
+            if self.stack[at].tag == "table":
+                return
+
+    def _open_table_parts(self, tag: str) -> bool:
+        """Close and open what a table part implies; False if there is no table for it."""
+        if not any(n.tag == "table" for n in self.stack):
+            return False
+        parents = TABLE_PARENTS[tag]
+        while self.stack[-1].tag not in (*parents, "table") and not (
+            tag in ("td", "th", "tr") and self.stack[-1].tag in ("tbody", "thead", "tfoot")
+        ):
+            self._leave(len(self.stack) - 1)
+        if self.stack[-1].tag not in parents:
+            self._open_table_parts(parents[0])
+            self.stack.append(self._new(parents[0], {}))
+        return True
+
     def _in_scope(self, tag: str, extra: frozenset = frozenset()) -> bool:
         for node in reversed(self.stack):
             if node.tag == tag:
@@ -136,14 +191,51 @@ class _TreeBuilder(HTMLParser):
             self.active[i] = node
 
     def _end_formatting(self, tag: str) -> None:
-        entry = next((e for e in reversed(self.active) if e.tag == tag), None)
-        if entry is None:
-            return self._end_other(tag)
+        """End a formatting element. Blocks that are still open inside it keep
+        their content, which is formatted by a copy of the element."""
+        for _ in range(8):
+            entry = next((e for e in reversed(self.active) if e.tag == tag), None)
+            if entry is None:
+                return self._end_other(tag)
+            if entry not in self.stack:
+                self.active.remove(entry)
+                return
+            at = self.stack.index(entry)
+            block = next((n for n in self.stack[at + 1 :] if n.tag in SPECIAL), None)
+            if block is None:
+                del self.stack[at:]
+                self.active.remove(entry)
+                return
+            self._split_around(entry, block)
+
+    def _split_around(self, entry: Element, block: Element) -> None:
+        """Move ``block`` out of the formatting element ``entry`` and format its content instead."""
+        at = self.stack.index(entry)
+        moved, place = block, self.active.index(entry)
+        between = self.stack[at + 1 : self.stack.index(block)]
+        for count, node in enumerate(reversed(between), 1):
+            if count > 3 and node in self.active:
+                self.active.remove(node)
+            if node not in self.active:
+                self.stack.remove(node)
+                continue
+            copy = Element(node.tag, dict(node.attrs), None, 0)
+            self.active[self.active.index(node)] = copy
+            self.stack[self.stack.index(node)] = copy
+            if moved is block:
+                place = self.active.index(copy) + 1
+            copy.add(moved)
+            moved = copy
+        self._place(moved, self.stack[at - 1], True)
+        copy = Element(entry.tag, dict(entry.attrs), None, 0)
+        for child in list(block.children):
+            copy.add(child)
+        block.children = []
+        block.add(copy)
+        self.active.insert(place, copy)
         self.active.remove(entry)
-        if entry in self.stack:
-            while len(self.stack) > 1:
-                if self.stack.pop() is entry:
-                    break
+        self.stack.remove(entry)
+        self.stack.insert(self.stack.index(block) + 1, copy)
 
     def _end_other(self, tag: str) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
@@ -173,13 +265,17 @@ class _TreeBuilder(HTMLParser):
                     break
                 if node.tag in SPECIAL and node.tag not in ("address", "div", "p"):
                     break
+        if tag == "table" and self.stack[-1].tag in NO_CONTENT:
+            self._end_table_part("table")
+        if tag in TABLE_PARENTS and not self._open_table_parts(tag):
+            return
         if tag in CLOSES_P:
             self._close_p()
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
             self.stack.pop()
         if tag == "a" and any(e.tag == "a" for e in self.active):
             self._end_formatting("a")
-        if tag not in CLOSES_P and tag not in ("html", "head", "body", "title", "meta", "link", "base") and tag not in RAW_TEXT:
+        if tag not in CLOSES_P and tag not in NOT_FORMATTED:
             self._reconstruct()
         node = self._new(tag, values)
         if tag in VOID:
@@ -216,6 +312,8 @@ class _TreeBuilder(HTMLParser):
             return
         if tag in ("body", "html"):
             return
+        if tag == "table" or tag in TABLE_PARENTS:
+            return self._end_table_part(tag)
         if tag == "head":
             self._pop_until_tag("head")
             return
@@ -249,7 +347,7 @@ class _TreeBuilder(HTMLParser):
             return
         if self.stack[-1].tag not in RAW_TEXT:
             self._reconstruct()
-        self.stack[-1].children.append(data)
+        self._place(data, self.stack[-1], not data.isspace())
 
 
 def parse(html: str) -> Element:
@@ -257,6 +355,8 @@ def parse(html: str) -> Element:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
+    for order, node in enumerate(builder.root.iter()):
+        node.order = order
     return builder.root
 
 
