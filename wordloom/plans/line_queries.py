@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 import logging
 
 from wordloom.functions.text import ngram_array
-from wordloom.operators import correlation, embeddings, frequency, graphs, sentiment, sketches, tokens, topics
+from wordloom.operators import communities, correlation, embeddings, frequency, graphs, sentiment, sketches, tokens, topics
 from wordloom.session import fresh_path, write_table
 from wordloom.plans.tables import cached_table, line_inputs, table
 from wordloom.sources import lines
@@ -340,6 +340,12 @@ def glove_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.all_neighbours(embeddings.combine_vectors(model.vectors), 5)
 
 
+def word_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Themes of a stored co-occurrence table: groups of terms that mostly occur near each other."""
+    pairs = table(spark, folder, "cooccurrences").select(F.col("term1").alias("src"), F.col("term2").alias("dst"), "weight")
+    return communities.communities(pairs).withColumnRenamed("word", "term")
+
+
 def embedding_report(token_lists: DataFrame, key: str = "doc_id") -> DataFrame:
     """Vocabulary pruned at 5, co-occurrence in a 5-token window, GloVe
     vectors (rank 50, at most 10 rounds), combined vectors; returns the 5
