@@ -42,6 +42,30 @@ def bigram_pair_counts(docs: DataFrame, stop: DataFrame, key: str = "doc_id", te
     return pairs.groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("n"))
 
 
+def collocations(pairs: DataFrame, min_count: int = 5, min_score: float = 3.84) -> DataFrame:
+    """Word pairs that follow each other more often than chance explains.
+
+    ``pairs`` has word1, word2 and n. Adds ``expected``, the count of a pair
+    whose words were independent, and ``score``, the log-likelihood ratio
+    (Dunning 1993). Keeps pairs seen more than ``min_count`` times and more
+    often than expected whose score is at least ``min_score`` (3.84 is the 5%
+    level). Totals count all pairs, rare ones too.
+    """
+    pairs = materialize(pairs, "pair-counts")
+    total = pairs.select(F.sum("n").cast("double")).scalar()
+    firsts = pairs.groupBy("word1").agg(F.sum("n").cast("double").alias("r"))
+    seconds = pairs.groupBy("word2").agg(F.sum("n").cast("double").alias("c"))
+    kept = pairs.where(F.col("n") > min_count)
+    kept = kept.join(written_broadcast(firsts, "first-words"), "word1").join(written_broadcast(seconds, "second-words"), "word2")
+    n, r, c, rest = F.col("n"), F.col("r"), F.col("c"), F.col("total")
+    cells = (
+        (n, r * c), (r - n, r * (rest - c)), (c - n, (rest - r) * c), (rest - r - c + n, (rest - r) * (rest - c)),
+    )
+    parts = [F.when(seen > 0, seen * F.ln(seen * rest / by_chance)).otherwise(0.0) for seen, by_chance in cells]
+    scored = kept.withColumn("total", total).select("word1", "word2", "n", (r * c / rest).alias("expected"), (2 * sum(parts)).alias("score"))
+    return scored.where((F.col("n") > F.col("expected")) & (F.col("score") >= min_score))
+
+
 def doc_term_counts(tokens: DataFrame, key: str = "doc_id", col: str = "word") -> DataFrame:
     """Occurrences of each term in each document: ``key, word, n``."""
     return tokens.groupBy(key, col).agg(F.count(F.lit(1)).alias("n"))

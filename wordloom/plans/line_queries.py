@@ -141,6 +141,11 @@ def bigram_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return frequency.bigram_pair_counts(inp.docs, inp.stop())
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Set phrases: pairs of non-stop words that follow each other more often than chance explains."""
+    return frequency.collocations(bigram_pair_counts(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Cleaned text and term weighting
 
@@ -645,6 +650,20 @@ BIGRAM_PAIR_COUNTS_SQL = _line_sql(
     """SELECT word1, word2, count(*) AS n FROM raw_pairs
        WHERE word1 NOT IN (SELECT word FROM stop) AND word2 NOT IN (SELECT word FROM stop) GROUP BY ALL"""
 )
+COLLOCATIONS_SQL = _line_sql(
+    """SELECT word1, word2, n, r * c / t AS expected, score FROM (
+         SELECT *, 2 * (n * ln(n * t / (r * c))
+             + CASE WHEN r > n THEN (r - n) * ln((r - n) * t / (r * (t - c))) ELSE 0 END
+             + CASE WHEN c > n THEN (c - n) * ln((c - n) * t / ((t - r) * c)) ELSE 0 END
+             + CASE WHEN t - r - c + n > 0 THEN (t - r - c + n) * ln((t - r - c + n) * t / ((t - r) * (t - c))) ELSE 0 END
+           ) AS score
+         FROM (SELECT word1, word2, n, sum(n) OVER (PARTITION BY word1)::DOUBLE AS r,
+                      sum(n) OVER (PARTITION BY word2)::DOUBLE AS c, sum(n) OVER ()::DOUBLE AS t
+               FROM (SELECT word1, word2, count(*) AS n FROM raw_pairs
+                     WHERE word1 NOT IN (SELECT word FROM stop) AND word2 NOT IN (SELECT word FROM stop) GROUP BY ALL))
+         WHERE n > 5)
+       WHERE n > r * c / t AND score >= 3.84"""
+)
 CLEAN_TEXT_SQL = _line_sql("SELECT doc_id, text FROM cleaned")
 REMOVE_WORDS_SQL = _line_sql(
     """SELECT doc_id, array_to_string(list_filter(regexp_extract_all(text,
