@@ -17,7 +17,7 @@ from wordloom.llm.queries import digests, tokenizer_file
 LONG = "wordwithoutspace" * 2000 + " " + "many words " * 5000
 
 # Made-up rows: null and empty texts, repeated and missing identifiers, a very long text.
-ODD = [(1, "A plain text."), (1, "A plain text."), (None, None), (2, ""), (3, " \n "), (None, "no id"), (4, LONG), (5, "1 2 3")]
+ODD = [(1, "A plain text."), (1, "A plain text."), (None, None), (2, ""), (3, " \n "), (None, "no id"), (4, LONG), (5, "1 2 3"), (6, "½ ²")]
 
 
 def table(spark, rows, extra=True):
@@ -42,7 +42,7 @@ def test_language_is_learned_from_labelled_texts(spark, ranks):
     fresh = table(spark, [(1, make("aa")), (2, make("zz")), *ODD[2:]]).withColumn("score", F.lit("clash"))
     got = language.predict(fresh, model).collect()
     assert [r.lang_pred for r in got[:2]] == ["aa", "zz"] and min(r.score for r in got[:2]) > 0.9
-    assert [r.lang_pred for r in got if r.text in (None, "", " \n ", "1 2 3")] == ["und"] * 4
+    assert [r.lang_pred for r in got if r.text in (None, "", " \n ", "1 2 3", "½ ²")] == ["und"] * 5
     assert len(got) == len(ODD) and all(0 <= r.score <= 1 for r in got)
 
 

@@ -9,7 +9,6 @@ distinct word once and a text is the sum of its words.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -27,7 +26,6 @@ MAX_PIECE = 7  # bytes; a piece and its length fit one 64-bit key
 RUN = 48  # bytes; longer words are scored in runs of this length
 CACHED_WORDS = 300_000  # words a Python worker remembers
 SLICES = 50  # parts of a language from which training texts are taken evenly
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def short_pieces(ranks: dict[bytes, int]) -> list[bytes]:
@@ -220,7 +218,7 @@ class _Scorer:
             self.words.fresh = []
         langs, sure, fits = [], np.zeros(len(batch)), np.zeros(len(batch))
         for i, text in enumerate(batch):
-            if not text or not _LETTER.search(text):
+            if not text or not any(map(str.isalpha, text)):
                 langs.append(UNDETERMINED)
                 continue
             mean = self.scores[found[i]].sum(axis=0) / max(1, sizes[i])
