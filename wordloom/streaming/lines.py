@@ -47,7 +47,8 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return delivered_lines(spark, source, max_files_per_trigger).dropDuplicates(["line_key"])
 
 
-def _run(writer, available_now: bool):
+def run_stream(writer, available_now: bool):
+    """Start a stream; with ``available_now``, process what has been delivered and stop."""
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -93,7 +94,7 @@ def ingest_line_stream(
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, _: add_missing_lines(batch, table))
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def _batch_writer(sink: str):
@@ -110,7 +111,7 @@ def _counts_query(counts: DataFrame, sink: str, checkpoint: str, available_now:
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_batch_writer(sink))
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def word_counts_stream(
