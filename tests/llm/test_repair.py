@@ -59,14 +59,14 @@ def test_repaired_turns(spark):
         (1, 0, "system", "Be kind."), (1, 1, "user", "Hello?"), (1, 4, "user", "Still there?"), (1, 5, "assistant", "Yes"),
         (2, 0, "user", "Hi."), (2, 1, "assistant", "Hi."), (2, 1, "assistant", "Hi."), (2, 2, "user", " \n"),
         (3, None, None, None), (None, 7, "user", "No id."), (None, None, "tool", "Nothing."),
-    ]
+    ]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     df = df.withColumns({c: F.lit("other") for c in ("place", "edit", "content", "first", "copy")})
     edits = repair.repair(df)
     kept = edits.where("edit != 'D'").orderBy("conv_id", "place").collect()
     assert [(r.role, r.text) for r in kept if r.conv_id == 1] == [
         ("system", "Be kind."), ("user", "Hello?"), ("assistant", ""), ("user", "Still there?"), ("assistant", "Yes")
-    ]
+    ]
     got = {r.conv_id: r for r in repair.conversations(edits).collect()}
     assert set(got) == {1, 2, 3, None}
     r = got[1]

@@ -54,7 +54,7 @@ class Tree:
         for column, value in (
             (self.turn, turn), (self.low, -1), (self.high, -1), (self.down, -1),
             (self.parent, parent), (self.depth, self.depth[parent] + 1), (self.words, words), (self.row, -1),
-        ):
+        ):
             column.append(value)
         return len(self.turn) - 1
 
@@ -121,7 +121,7 @@ def _nodes(rows: pa.RecordBatch, types: pa.Schema) -> pa.RecordBatch:
         "conv_id": lowest, "depth": tree.depth, "n_convs": members,
         "n_children": children, "n_leaves": leaves, "saved_tokens": saved,
         "ends": rows["ends"].take(pa.array(here, mask=here < 0)),
-    }
+    }
     return _batch(made, len(here), types)
 
 
