@@ -54,7 +54,7 @@ TABLE_PARENTS = {
     "td": ("tr",), "th": ("tr",), "tr": ("tbody", "thead", "tfoot"),
     "tbody": ("table",), "thead": ("table",), "tfoot": ("table",),
     "caption": ("table",), "colgroup": ("table",), "col": ("colgroup",),
-}
+}
 NO_CONTENT = frozenset("table tbody thead tfoot tr".split())  # content that isn't part of the table moves before it
 NOT_FORMATTED = RAW_TEXT | frozenset(("html", "head", "body", "title", "meta", "link", "base", *TABLE_PARENTS))
 STAYS = frozenset((*TABLE_PARENTS, "script", "style", "template"))
@@ -394,3 +394,16 @@ def spans_in(root: Element, class_token: str, tag: str = "span") -> list[str]:
                 if el is not node and el.tag == tag:
                     found[el.order] = el
     return [found[k].text() for k in sorted(found)]
+
+
+def entries(root: Element, class_name: str) -> list[tuple[str | None, str | None, str | None]]:
+    """Title, link and teaser of each element of a class, in document order:
+    the text and href of its first ``a`` and the text of its first ``p``."""
+    found = []
+    for node in root.iter():
+        if class_name in node.classes():
+            inside = [el for el in node.iter() if el is not node and el.tag in ("a", "p")]
+            link = next((el for el in inside if el.tag == "a"), None)
+            teaser = next((el for el in inside if el.tag == "p"), None)
+            found.append((link and link.text(), link and link.attrs.get("href"), teaser and teaser.text()))
+    return found

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.tokens import bigram_pairs, remove_stop_words
-from wordloom.session import materialize, written_broadcast
+from wordloom.session import bounded_broadcast, materialize, written_broadcast
 
 
 def word_counts(tokens: DataFrame, col: str = "word") -> DataFrame:
@@ -59,8 +59,11 @@ def collocations(pairs: DataFrame, min_count: int = 5, min_score: float = 3.84)
     kept = kept.join(written_broadcast(firsts, "first-words"), "word1").join(written_broadcast(seconds, "second-words"), "word2")
     n, r, c, rest = F.col("n"), F.col("r"), F.col("c"), F.col("total")
     cells = (
-        (n, r * c), (r - n, r * (rest - c)), (c - n, (rest - r) * c), (rest - r - c + n, (rest - r) * (rest - c)),
-    )
+        (n, r * c),
+        (r - n, r * (rest - c)),
+        (c - n, (rest - r) * c),
+        (rest - r - c + n, (rest - r) * (rest - c)),
+    )
     parts = [F.when(seen > 0, seen * F.ln(seen * rest / by_chance)).otherwise(0.0) for seen, by_chance in cells]
     scored = kept.withColumn("total", total).select("word1", "word2", "n", (r * c / rest).alias("expected"), (2 * sum(parts)).alias("score"))
     return scored.where((F.col("n") > F.col("expected")) & (F.col("score") >= min_score))
@@ -137,6 +140,28 @@ def key_terms(tokens: DataFrame, key: str, k: int = 10) -> DataFrame:
     )
 
 
+def word_trends(tokens: DataFrame, date: str = "date", min_count: int = 10, col: str = "word") -> DataFrame:
+    """Words that are used more and more, or less and less: ``word, n, slope``.
+
+    ``slope`` is that of the least-squares line through a word's share of all
+    tokens of a month, over the months with tokens; it is the change of share
+    per calendar month, NULL if there is only one month. Tokens without a date
+    don't count. Words seen fewer than ``min_count`` times are left out.
+
+    Tokens are added up per month and word first. Months in which a word is
+    missing add nothing to its slope, so no row is made for them.
+    """
+    month = (F.year(date) * 12 + F.month(date)).alias("month")
+    counts = tokens.where(F.col(date).isNotNull()).groupBy(month, col).agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(counts, "month-words")
+    totals = materialize(counts.groupBy("month").agg(F.sum("n").alias("total")), "months")
+    middle, spread = totals.agg(F.avg("month"), F.count("*") * F.var_pop("month")).first()
+    away = (F.col("month") - F.lit(middle)) / F.lit(spread or None)
+    rows = counts.join(bounded_broadcast(totals), "month")
+    found = rows.groupBy(col).agg(F.sum("n").alias("n"), F.sum(away * F.col("n") / F.col("total")).alias("slope"))
+    return found.where(F.col("n") >= min_count)
+
+
 def compare_top_terms(
     tokens: DataFrame,
     weights: DataFrame,

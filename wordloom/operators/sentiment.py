@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.functions.text import word_array
 from wordloom.operators.frequency import doc_term_counts, word_counts
 from wordloom.operators.tokens import remove_stop_words, tokenize_words
 from wordloom.session import bounded_broadcast
@@ -139,3 +140,34 @@ def sentiment_by_group(
     )
     both = F.col("positive") + F.col("negative")
     return total.withColumn("balance", F.try_divide(F.col("positive") - F.col("negative"), both))
+
+
+def document_sentiment(
+    docs: DataFrame, valence: DataFrame, key: str = "doc_id", negators: tuple[str, ...] | list[str] = NEGATORS
+) -> DataFrame:
+    """Tone of every document: ``key, matches, negated, score, corrected_score``.
+
+    A match is an occurrence of a word with one of its values in the lexicon;
+    it is negated right after a negator. ``score`` adds up the values of all
+    matches, ``corrected_score`` takes those of negated ones with the opposite
+    sign. Documents without a match have zeros.
+
+    Only occurrences of listed words leave the tokenizing task; they are
+    counted by document before the shuffle.
+    """
+    words = word_array(F.col("text"))
+    before = F.concat(F.array(F.lit(None).cast("string")), words)
+    said = docs.select(key, F.explode(F.arrays_zip(words.alias("word"), before.alias("before"))).alias("at"))
+    said = said.select(key, "at.word", F.coalesce(F.col("at.before").isin(list(negators)), F.lit(False)).alias("after_negator"))
+    values = valence.select("word", "value").distinct().groupBy("word").agg(
+        F.count("*").alias("values"), F.sum("value").cast("long").alias("value")
+    )
+    number = lambda condition, column: F.when(condition, F.col(column)).otherwise(0).cast("long")
+    negated = F.col("after_negator")
+    matches = said.join(bounded_broadcast(values), "word").select(
+        key, F.col("values").alias("matches"), number(negated, "values").alias("negated"),
+        F.col("value").alias("score"), F.when(negated, -F.col("value")).otherwise(F.col("value")).alias("corrected_score"),
+    )
+    columns = ("matches", "negated", "score", "corrected_score")
+    every = docs.select(key, *(F.lit(0).cast("long").alias(c) for c in columns))
+    return every.unionByName(matches).groupBy(key).agg(*(F.sum(c).alias(c) for c in columns))

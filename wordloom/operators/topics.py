@@ -234,7 +234,7 @@ def score_models(beta: DataFrame, gamma: DataFrame, likelihoods: DataFrame) -> D
     scores = likelihoods
     for name, found in (
         ("cao_juan", topic_cao_juan(beta)), ("arun", topic_arun(beta, gamma)), ("deveaud", topic_deveaud(beta))
-    ):
+    ):
         scores = scores.join(found.withColumnRenamed("score", name), "topics")
     return scores.select("topics", "log_likelihood", "cao_juan", "arun", "deveaud")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 import logging
 
 from wordloom.functions.text import ngram_array
-from wordloom.operators import communities, correlation, embeddings, frequency, graphs, sentiment, sketches, tokens, topics
+from wordloom.operators import centrality, communities, correlation, embeddings, frequency, graphs, sentiment, sketches, tokens, topics
 from wordloom.session import fresh_path, write_table
 from wordloom.plans.tables import cached_table, line_inputs, table
 from wordloom.sources import lines
@@ -146,6 +146,11 @@ def collocations(spark: SparkSession, folder: str) -> DataFrame:
     return frequency.collocations(bigram_pair_counts(spark, folder))
 
 
+def word_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of the words in the network of bigrams without stop words."""
+    return centrality.word_centrality(bigram_pair_counts(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Cleaned text and term weighting
 

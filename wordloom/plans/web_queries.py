@@ -64,6 +64,11 @@ def archive_link_crawl(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(crawl, fresh_path(spark, "archive-links"))
 
 
+def archive_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Title, link and teaser of every entry on the stored archive pages."""
+    return web.archive_listing(_fetches(spark, folder), _sites(spark, folder))
+
+
 def extract_paragraph_text(spark: SparkSession, folder: str) -> DataFrame:
     return web.extract_paragraph_text(_fetches(spark, folder), _sites(spark, folder))
 
@@ -130,6 +135,18 @@ def web_sentiment_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.sentiment_by_group(docs, _stop(spark, folder), polarity, "month", "articles")
 
 
+def article_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Tone of every article, as it is and with the sign of negated words flipped."""
+    valence = lexicons.load_valence_lexicon(table(spark, folder, "valence_lexicon"))
+    return sentiment.document_sentiment(_docs(spark, folder), valence, KEY)
+
+
+def word_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Change per month of each word's share of the articles' words, stop words left out."""
+    toks = tokens.tokenize_words(web_corpus_table(spark, folder).select("date", "text"), "date")
+    return frequency.word_trends(tokens.remove_stop_words(toks, _stop(spark, folder)))
+
+
 def web_term_report(spark: SparkSession, folder: str) -> DataFrame:
     """The three top-25 lists over articles; word and bigram TF-IDF tables
     keyed by (url, word) and (url, ngram) are written beside them."""
@@ -233,6 +250,13 @@ def web_topic_contrast(spark: SparkSession, folder: str) -> DataFrame:
     return found[0].unionByName(found[1])
 
 
+def article_topics(spark: SparkSession, folder: str, k: int = 14) -> DataFrame:
+    """Share of each topic in every article with a term; the term probabilities are written beside it."""
+    model = topics.fit_lda(_web_matrix(spark, folder), k=k, seed=1234, key=KEY)
+    _write(model.topic_terms().drop("topics"), f"article-topic-beta-{k}")
+    return model.document_topics().select(KEY, F.col("topic").cast("int").alias("topic"), F.col("gamma").alias("weight"))
+
+
 def web_topic_count_selection(spark: SparkSession, folder: str) -> DataFrame:
     """How many topics the articles have: models with 2 to 20 topics, each
     metric rescaled to 0..1. The unscaled scores are written beside it."""

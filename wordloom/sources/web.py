@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from wordloom.functions import html as H
 from wordloom.functions.dates import parse_day_first
-from wordloom.session import bounded_broadcast, fresh_path, ship_package, write_table
+from wordloom.session import bounded_broadcast, fresh_path, ship_package, write_table, written_broadcast
 
 PAGE_FETCHES_SCHEMA = T.StructType(
     [
@@ -161,6 +161,30 @@ def archive_link_crawl(fetches: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def _list_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = [
+            (url, pos, *entry)
+            for url, html, listing in zip(batch["url"], batch["html"], batch["listing_token"])
+            for pos, entry in enumerate(H.entries(H.parse(html), listing), 1)
+        ]
+        yield pd.DataFrame(rows, columns=["url", "pos", "title", "href", "teaser"], dtype=object)
+
+
+def archive_listing(fetches: DataFrame, sites: DataFrame) -> DataFrame:
+    """Table of contents of the stored archive pages: ``url, pos, title, href, teaser``.
+
+    One row per listing entry of each page's latest successful fetch, also
+    for entries without a link or teaser, which have nulls instead. Fetches
+    are chosen by their narrow columns, so superseded pages aren't shuffled.
+    """
+    ship_package(fetches.sparkSession)
+    latest = latest_successful(fetches.where(F.col("url").contains("/archive/"))).withColumnRenamed("target_fetch_id", "fetch_id")
+    pages = archives(fetches.join(written_broadcast(latest, "latest-archives"), ["url", "fetch_id"], "left_semi"))
+    listed = with_site(pages, sites).where("listing_token != ''").select("url", "html", "listing_token")
+    return listed.mapInPandas(_list_entries, "url string, pos int, title string, href string, teaser string")
+
+
 def extract_paragraph_text(fetches: DataFrame, sites: DataFrame) -> DataFrame:
     """``fetch_id, url, text``: the text of every ``p`` joined by one space."""
     parsed = parse_pages(successful(fetches), sites)
