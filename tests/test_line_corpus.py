@@ -1,9 +1,10 @@
-"""The line corpus shuffles its texts once."""
+"""The line corpus shuffles its texts once; terms of a document are counted in its row."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from wordloom.operators import frequency
 from wordloom.sources import lines
 
 
@@ -19,3 +20,10 @@ def test_lines_are_shuffled_once_and_copies_dropped(spark):
     order = sorted(range(30), key=lambda k: (k % 3, k // 3))
     assert [r.line_key for r in sorted(corpus, key=lambda r: r.doc_id)] == order
     assert sorted(r.doc_id for r in corpus) == list(range(1, 31))
+
+
+def test_counts_of_lists_need_no_shuffle(spark):
+    lists = spark.createDataFrame([(1, ["a b", "b a", "a b"]), (2, []), (3, None), (4, ["b a"])], "doc_id long, tokens array<string>")
+    counts = frequency.doc_term_counts_from_lists(lists, out="ngram")
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counts.collect())) == [(1, "a b", 2, 3), (1, "b a", 1, 3), (4, "b a", 1, 1)]
