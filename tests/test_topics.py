@@ -115,3 +115,18 @@ def test_more_passes_fit_better_and_sweep_scores_every_model(spark):
     scores = topics.topic_count_sweep(dtm, [2, 3, 4], max_iter=3).collect()
     assert {(r.topics, r.metric) for r in scores} == {(k, m) for k in (2, 3, 4) for m in topics.METRIC_GOALS}
     assert all(r.score is not None for r in scores)
+
+
+def test_matrix_and_stems_of_token_arrays_need_no_shuffle(spark):
+    lists = spark.createDataFrame(
+        [(1, ["running", "runs", "runs", "at", "sky"]), (2, []), (3, None), (4, ["skies", "sky", "running"])],
+        "doc_id long, tokens array<string>",
+    )
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    matrix, stems = topics.document_term_matrix(lists), topics.stem_tokens(lists)
+    for found in (matrix, stems):
+        assert "Exchange" not in found._jdf.queryExecution().toString()
+    assert rows(matrix) == [(1, "run", 3), (1, "sky", 1), (4, "run", 1), (4, "sky", 2)]
+    single = lists.selectExpr("doc_id", "explode(tokens) AS word")
+    assert rows(matrix) == rows(topics.document_term_matrix(single))
+    assert rows(stems) == rows(topics.stem_tokens(single))
