@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from wordloom.operators import frequency
+from wordloom.operators import frequency, graphs
 from wordloom.sources import lines
 
 
@@ -27,3 +27,10 @@ def test_counts_of_lists_need_no_shuffle(spark):
     counts = frequency.doc_term_counts_from_lists(lists, out="ngram")
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, counts.collect())) == [(1, "a b", 2, 3), (1, "b a", 1, 3), (4, "b a", 1, 1)]
+
+
+def test_vertices_make_no_row_for_each_end_of_an_edge(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 2.0)], "src string, dst string, weight double")
+    vertices = graphs.graph_from_edges(edges).vertices
+    assert "Generate" not in vertices._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in vertices.collect()) == ["a", "b", "c"]
