@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from wordloom.operators import topic_models, topics
@@ -130,3 +132,20 @@ def test_matrix_and_stems_of_token_arrays_need_no_shuffle(spark):
     single = lists.selectExpr("doc_id", "explode(tokens) AS word")
     assert rows(matrix) == rows(topics.document_term_matrix(single))
     assert rows(stems) == rows(topics.stem_tokens(single))
+
+
+def test_blocks_are_few_and_large_in_a_large_corpus(spark, monkeypatch):
+    assert topic_models._block_number(50_000, 2) == 1
+    assert topic_models._block_number(10_000_000, 209) == 16
+    assert topic_models._block_number(400_000_000, 2) == 100
+    dtm = planted(spark)
+    whole = topic_models.fit_topic_models(dtm, [2, 3], seed=7, max_iter=3)
+    assert all(fit < 0 for fit in whole.fits.values())
+    entries = dtm.toPandas().assign(doc=lambda d: d.doc_id, term_id=lambda d: d.term.factorize()[0])
+    model = pd.DataFrame({"term_id": range(8), "counts": [np.array([1.0 + i, 9.0 - i]) for i in range(8)]})
+    block = topic_models._Block(entries, model, np.array([36.0, 44.0]))
+    at_once = block.fit(slice(0, 2))
+    monkeypatch.setattr(topic_models, "PART_ENTRIES", 30)
+    assert len(list(block._parts())) > 5
+    for one, parts in zip(at_once, block.fit(slice(0, 2)), strict=True):
+        assert np.abs(one - parts).max() < 0.05
