@@ -77,6 +77,28 @@ def test_glove_finds_terms_of_the_same_theme(spark):
     assert model.losses[-1] < model.losses[0]
 
 
+def test_glove_rounds_shuffle_nothing_and_equal_joined_ones(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(f"t{i:02}", f"t{j:02}", float(rng.integers(1, 30))) for i in range(30) for j in range(i, 30) if rng.random() < 0.5]
+    tcm = spark.createDataFrame(rows, "term1 string, term2 string, weight double").repartition(3)
+    plans, write = {}, embeddings.materialize
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(embeddings, "materialize", noted)
+    found = [embeddings.fit_glove(tcm, rank=4, n_iter=2, tol=0.0)]
+    rounds = [plan for name, plan in plans.items() if name.startswith(("glove-main-", "glove-context-"))]
+    assert len(rounds) == 4 and not any("hashpartitioning" in plan for plan in rounds)
+    monkeypatch.setattr(embeddings, "GLOVE_BROADCAST_BYTES", 0)
+    found.append(embeddings.fit_glove(tcm, rank=4, n_iter=2, tol=0.0))
+    one, other = ({r["term"]: [*r["main"], *r["context"]] for r in m.vectors.collect()} for m in found)
+    assert len(one) == 30 and one.keys() == other.keys()
+    assert all(np.allclose(one[t], other[t], rtol=1e-6, atol=1e-9) for t in one)
+    assert found[0].losses == pytest.approx(found[1].losses)
+
+
 def test_nearest_and_analogy(spark):
     vectors = spark.createDataFrame(
         [("a", [1.0, 0.0]), ("b", [0.9, 0.1]), ("c", [0.0, 1.0]), ("z", [0.0, 0.0]), ("n", None)],
