@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
+
 from wordloom.operators import frequency, graphs
+from wordloom.session import write_table
 from wordloom.sources import lines
 
 
@@ -34,3 +37,9 @@ def test_vertices_make_no_row_for_each_end_of_an_edge(spark):
     vertices = graphs.graph_from_edges(edges).vertices
     assert "Generate" not in vertices._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.id for r in vertices.collect()) == ["a", "b", "c"]
+
+
+def test_written_tables_are_compressed_with_zstd(spark, tmp_path):
+    write_table(spark.range(10).selectExpr("id", "repeat('word ', 20) AS text"), str(tmp_path / "texts"))
+    files = list((tmp_path / "texts").glob("*.parquet"))
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(1).compression for f in files} == {"ZSTD"}
