@@ -134,6 +134,37 @@ def test_matrix_and_stems_of_token_arrays_need_no_shuffle(spark):
     assert rows(stems) == rows(topics.stem_tokens(single))
 
 
+def test_metrics_of_a_sweep_share_one_pass_over_term_arrays(spark, monkeypatch):
+    model = topic_models.fit_topic_models(planted(spark), [2, 3], seed=7, max_iter=2)
+    vectors, long = model.term_vectors(), model.topic_terms()
+    ordered = lambda df: sorted((r.topics, r.term, list(r.betas)) for r in df.collect())
+    assert ordered(vectors) == ordered(topics.term_vectors(long))
+    calls, found = [], topics.topic_matrices
+    monkeypatch.setattr(topics, "topic_matrices", lambda beta: calls.append(beta) or found(beta))
+    fits = spark.createDataFrame(list(model.fits.items()), "topics int, log_likelihood double")
+    scores = {r.topics: r for r in topics.score_models(vectors, model.document_topics(), fits).collect()}
+    assert len(calls) == 1 and "Exchange" not in calls[0]._jdf.queryExecution().toString()
+    for name, plain in (("cao_juan", topics.topic_cao_juan(long)), ("deveaud", topics.topic_deveaud(long))):
+        assert {r.topics: r.score for r in plain.collect()} == {k: pytest.approx(r[name]) for k, r in scores.items()}
+
+
+def test_counts_of_a_term_add_up_over_batches(spark):
+    rows = [(i % 7, [float(i), 1.0]) for i in range(50)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        found = topic_models._add_up(spark.createDataFrame(rows, "term_id long, counts array<double>").coalesce(1)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    wanted = [(t, [float(sum(range(t, 50, 7))), float(len(range(t, 50, 7)))]) for t in range(7)]
+    assert [(r.term_id, r.counts) for r in found] == wanted
+
+
+def test_digamma():
+    x = np.array([0.01, 0.5, 1.0, 7.25, 1e9])
+    known = [-100.56088545786868, -1.963510026021423, -0.577215664901533, 1.910453526883736, 20.723265836446412]
+    assert topic_models.digamma(x) == pytest.approx(known, abs=1e-9)
+
+
 def test_blocks_are_few_and_large_in_a_large_corpus(spark, monkeypatch):
     assert topic_models._block_number(50_000, 2) == 1
     assert topic_models._block_number(10_000_000, 209) == 16
