@@ -211,6 +211,34 @@ def test_forward_equals_the_sum_over_all_state_paths():
     assert got == pytest.approx(math.log10(want))
 
 
+def test_expected_counts_equal_the_sums_over_all_state_paths():
+    import itertools
+
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    norm = lambda x: x / x.sum(axis=-1, keepdims=True)
+    model = markov.Model(norm(rng.random(3)), norm(rng.random((3, 3))), norm(rng.random((3, 5))).T)
+    want = [np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))]
+    texts = [[4, 0, 2, 2], [1, 4, 3], [2]]
+    for words in texts:
+        paths = {
+            p: model.start[p[0]] * math.prod(model.moves[a, b] for a, b in itertools.pairwise(p)) * math.prod(model.emits[w, s] for w, s in zip(words, p, strict=True))
+            for p in itertools.product(range(3), repeat=len(words))
+        }
+        for path, part in paths.items():
+            share = part / sum(paths.values())
+            want[0][path[0]] += share
+            for a, b in itertools.pairwise(path):
+                want[1][a, b] += share
+            for w, s in zip(words, path, strict=True):
+                want[2][w, s] += share
+    symbols = [np.array(words, np.uint16).tobytes() for words in texts]
+    ((_, steps, active),) = markov._lockstep(symbols)
+    for got, right in zip(markov.expected_counts(model, steps, active), want, strict=True):
+        assert got == pytest.approx(right)
+
+
 def test_jobs_over_the_tables(spark, tables_small):
     from wordloom.llm import queries
 

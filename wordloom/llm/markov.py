@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +136,7 @@ def encode(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
                 part, rows = batch.slice(start, 1000), []
                 for text in part["text"].to_pylist():
                     words = tokens(text)
-                    at = np.fromiter((lexicon.numbers.get(w, -1) for w in words), np.int64, len(words))
+                    at = np.fromiter(map(lexicon.numbers.get, words, repeat(-1)), np.int64, len(words))
                     rare = [words[i] for i in np.flatnonzero(at < 0)]
                     symbols = np.where(at >= 0, lexicon.symbols[at] if len(lexicon.symbols) else 0, 0)
                     symbols[at < 0] = [group(w) for w in rare]
@@ -178,39 +179,44 @@ def _lockstep(symbols: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np
 
 
 def forward(model: Model, steps: np.ndarray, active: np.ndarray, keep: bool) -> tuple[np.ndarray, list, list]:
-    """Log10 likelihood of each sequence; with ``keep`` also the scaled state shares and scales."""
-    total, shares, scales = np.zeros(steps.shape[1]), [], []
-    state = np.zeros((steps.shape[1], len(model.start)))
+    """Log10 likelihood of each sequence; with ``keep`` also the state shares and scaled emissions of each step.
+
+    Shares have a row for each state: numpy is fast along rows, and states are few.
+    """
+    total, shares, scaled = np.zeros(steps.shape[1]), [], []
+    emits, moves = np.ascontiguousarray(model.emits.T), np.ascontiguousarray(model.moves.T)
+    state = np.zeros((len(model.start), steps.shape[1]))
     for t, n in enumerate(active):
-        before = model.start if t == 0 else state[:n] @ model.moves
-        state = before * model.emits[steps[t, :n]]
-        scale = state.sum(axis=1)
-        state /= scale[:, None]
+        before = model.start[:, None] if t == 0 else moves @ state[:, :n]
+        seen = emits.take(steps[t, :n], axis=1)
+        state = before * seen
+        scale = state.sum(axis=0)
+        state /= scale
         total[:n] += np.log10(scale)
         if keep:
             shares.append(state)
-            scales.append(scale)
-    return total, shares, scales
+            seen /= scale
+            scaled.append(seen)
+    return total, shares, scaled
 
 
 def expected_counts(model: Model, steps: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch sums over sequences: starts, moves and emissions."""
-    _, shares, scales = forward(model, steps, active, True)
-    moves, emits = np.zeros_like(model.moves), np.zeros_like(model.emits)
+    _, shares, scaled = forward(model, steps, active, True)
+    moves = np.zeros_like(model.moves)
     behind = np.ones_like(shares[-1])
     used, weights = [steps[-1, : active[-1]]], [shares[-1]]
     for t in range(len(active) - 1, 0, -1):
         n = active[t]
-        ahead = behind * model.emits[steps[t, :n]] / scales[t][:, None]
-        moves += shares[t - 1][:n].T @ ahead
+        ahead = behind * scaled[t]
+        moves += shares[t - 1][:, :n] @ ahead.T
         behind = np.ones_like(shares[t - 1])
-        behind[:n] = ahead @ model.moves.T
+        behind[:, :n] = model.moves @ ahead
         used.append(steps[t - 1, : active[t - 1]])
         weights.append(shares[t - 1] * behind)
-    at, weight = np.concatenate(used), np.concatenate(weights)
-    for k in range(emits.shape[1]):
-        emits[:, k] = np.bincount(at, weight[:, k], len(emits))
-    return weights[-1].sum(axis=0), moves * model.moves, emits
+    at, weight = np.concatenate(used), np.concatenate(weights, axis=1)
+    sums = np.stack([np.bincount(at, row, len(model.emits)) for row in weight], axis=1)
+    return weights[-1].sum(axis=1), moves * model.moves, sums
 
 
 def train(sequences: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Model:
